@@ -1,12 +1,16 @@
-"""Comparison of a job's result with its SQL statement run by DuckDB over the same tables."""
+"""Comparison of a job's result with its SQL statement run by DuckDB over the same tables.
+
+The Spark result is written to Parquet and both sides are compared inside DuckDB as
+multisets (``EXCEPT ALL`` both ways), with doubles rounded to 8 places.
+"""
 
 from __future__ import annotations
 
-import math
 import os
+import tempfile
 
 import duckdb
-import pandas as pd
+from pyspark.sql import types as T
 
 TABLES = ["raw_posts", "topic_messages", "post_archive", "interaction_stats", "minute_posts",
           "minute_hashtags", "topic_config", "stop_words"]
@@ -22,46 +26,36 @@ def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, 9)
-    if isinstance(v, pd.Timestamp) or hasattr(v, "isoformat"):
-        ts = pd.Timestamp(v)
-        if ts.tzinfo is not None:
-            ts = ts.tz_convert("UTC").tz_localize(None)
-        return ts.isoformat()
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if hasattr(v, "tolist"):
-        return _norm(v.tolist())
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict(recursive=True))
-    return v
-
-
-def spark_rows(df) -> list[tuple]:
-    return sorted((tuple(_norm(r[c]) for c in df.columns) for r in df.collect()), key=repr)
-
-
-def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
-    res = con.execute(sql)
-    names = [d[0] for d in res.description]
-    out = []
-    for row in res.fetchall():
-        d = dict(zip(names, row))
-        out.append(tuple(_norm(d[c]) for c in columns))
-    return sorted(out, key=repr)
+def _select_list(schema: T.StructType) -> str:
+    cols = []
+    for f in schema.fields:
+        q = f'"{f.name}"'
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
+            cols.append(f"round({q}::DOUBLE, 8) AS {q}")
+        elif isinstance(f.dataType, T.TimestampType):
+            cols.append(f"{q}::TIMESTAMPTZ AS {q}")
+        elif isinstance(f.dataType, (T.LongType, T.IntegerType)):
+            cols.append(f"{q}::BIGINT AS {q}")
+        else:
+            cols.append(q)
+    return ", ".join(cols)
+
+
+def compare(df, sql: str, tables_dir: str) -> tuple[int, int, list, list]:
+    out = tempfile.mkdtemp(prefix="oracle-")
+    df.write.mode("overwrite").parquet(f"{out}/got")
+    con = duck(tables_dir)
+    sel = _select_list(df.schema)
+    con.execute(f"CREATE TEMP TABLE got AS SELECT {sel} FROM read_parquet('{out}/got/*.parquet')")
+    con.execute(f"CREATE TEMP TABLE want AS SELECT {sel} FROM ({sql})")
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    extra = con.execute("SELECT * FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want) LIMIT 5").fetchall()
+    missing = con.execute("SELECT * FROM (SELECT * FROM want EXCEPT ALL SELECT * FROM got) LIMIT 5").fetchall()
+    return n_got, n_want, extra, missing
 
 
 def assert_matches(df, sql: str, tables_dir: str):
-    got = spark_rows(df)
-    want = duck_rows(duck(tables_dir), sql, df.columns)
-    assert len(got) == len(want), f"{len(got)} rows, oracle {len(want)}"
-    diff = [(g, w) for g, w in zip(got, want) if g != w]
-    assert not diff, f"{len(diff)} rows differ, first: {diff[:3]}"
+    n_got, n_want, extra, missing = compare(df, sql, tables_dir)
+    assert n_got == n_want and not extra and not missing, \
+        f"{n_got} rows, oracle {n_want}; unexpected {extra[:3]}; missing {missing[:3]}"
