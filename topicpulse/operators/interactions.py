@@ -32,9 +32,14 @@ def _newest():
 
 
 def latest_interactions(stats: DataFrame) -> DataFrame:
-    """One current reading per post id, with the number of observations."""
+    """One current reading per post id, with the number of observations.
+
+    Fully tied observations under differently written screen names resolve to the
+    greatest screen name, so the result does not depend on the order of the input.
+    """
     obs = parsed_observations(stats)
-    best = F.max_by(F.struct("screen_name", "observed_ts", "replies", "retweets", "likes"), _newest())
+    order = F.struct("observed_ts", "likes", "retweets", "replies", "screen_name")
+    best = F.max_by(F.struct("screen_name", "observed_ts", "replies", "retweets", "likes"), order)
     return obs.groupBy("id_tweet").agg(best.alias("b"), F.count(F.lit(1)).alias("observations")) \
         .select("id_tweet", "b.screen_name", "b.observed_ts", "b.replies", "b.retweets", "b.likes", "observations")
 
