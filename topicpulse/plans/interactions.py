@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicpulse.operators import interactions as it
 from topicpulse.plans.sqlparts import NEWEST_OBSERVATION_CTE, POST_COLUMNS_SQL, parse_counter_sql
 from topicpulse.schemas import POST
 from topicpulse.session import new_run_dir
+from topicpulse.sources.documents import export_documents
 from topicpulse.sources.tables import Tables
 
 
@@ -59,3 +61,12 @@ ARCHIVE_REFRESH_SQL = REFRESH_INTERACTIONS_SQL
 def archive_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One archive row per (category, id_tweet): the copy with the highest counters."""
     return it.compact_archive(Tables(spark, tables_dir).post_archive)
+
+
+def archive_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive bulk-written as JSON documents, one per row, read back from the written files."""
+    path = new_run_dir(spark, "archive_export")
+    export_documents(Tables(spark, tables_dir).post_archive, path)
+    keys = F.from_json(F.col("value"), "id_tweet bigint, category string")
+    return spark.read.text(path).select(keys["id_tweet"].alias("id_tweet"), keys["category"].alias("category"),
+                                        F.col("value").alias("json"))
