@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.config import Topics
+from topicpulse.config import VECTOR_TOPICS, Topics
+from topicpulse.plans.sqlparts import MESSAGES_CTE, POST_COLUMNS_SQL
+from topicpulse.plans.sqlparts_text import CLEAN_SQL
 from topicpulse.schemas import POST_COLUMNS
 from topicpulse.sources.messages import decode_messages, valid_posts
 from topicpulse.sources.tables import Tables, read_table, stream_table
@@ -149,3 +151,118 @@ def event_time_minute_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _run_minutes(spark, tables_dir, "ingest_ts")
 
 
+
+
+TOPIC_ARCHIVE_SQL = f"WITH {MESSAGES_CTE} SELECT {POST_COLUMNS_SQL} FROM mposts"
+
+MESSAGE_REJECTS_SQL = f"""
+WITH {MESSAGES_CTE}
+SELECT topic, "timestamp", coalesce(s, decode(value)) AS value, reason FROM classified WHERE reason IS NOT NULL
+"""
+
+LATE_MESSAGE_REPORT_SQL = f"""
+WITH {MESSAGES_CTE}
+SELECT topic, id_tweet, ingest_ts, "timestamp", (epoch_us("timestamp") - epoch_us(ingest_ts)) / 1e6 AS lag_seconds
+FROM mposts WHERE ingest_ts IS NOT NULL AND (epoch_us("timestamp") - epoch_us(ingest_ts)) / 1e6 > 30
+"""
+
+MESSAGE_DEDUP_STREAM_SQL = f"""
+WITH {MESSAGES_CTE}
+SELECT category, id_tweet, min("timestamp") AS first_timestamp, count(*) AS copies
+FROM mposts WHERE category IS NOT NULL AND id_tweet IS NOT NULL GROUP BY ALL
+"""
+
+_LOCAL = "timezone('Etc/GMT-2', window_end)"
+_TOPICS = "('Sport', 'Fashion', 'Musica', 'Fitness')"
+
+
+def _minute_sql(measure: str, prefix: str = "") -> str:
+    if measure == "posts":
+        aggs = ", ".join(f"count(*) FILTER (WHERE category = '{t}') AS {prefix}{t}" for t in VECTOR_TOPICS)
+    else:
+        aggs = ", ".join(f"coalesce(sum(coalesce(len(entities.hashtags), 0)) FILTER (WHERE category = '{t}'), 0)::BIGINT"
+                         f" AS {prefix}{t}" for t in VECTOR_TOPICS)
+    return aggs
+
+
+def _minutes_sql(ts: str, select: str) -> str:
+    return f"""
+WITH {MESSAGES_CTE},
+m AS (SELECT time_bucket(INTERVAL 1 MINUTE, {ts}) + INTERVAL 1 MINUTE AS window_end,
+             {_minute_sql('posts', 'posts_')}, {_minute_sql('hashtags', 'hashtags_')}
+      FROM mposts WHERE category IN {_TOPICS} GROUP BY 1),
+v AS (SELECT window_end, strftime({_LOCAL}, '%d/%m/%Y') AS label_day, strftime({_LOCAL}, '%H:%M') AS label_time,
+             * EXCLUDE (window_end) FROM m)
+{select}
+"""
+
+
+MINUTE_POST_VOLUME_SQL = _minutes_sql('"timestamp"', "SELECT window_end, label_day, label_time, " + ", ".join(
+    f"posts_{t} AS {t}" for t in VECTOR_TOPICS) + " FROM v")
+MINUTE_HASHTAG_VOLUME_SQL = _minutes_sql('"timestamp"', "SELECT window_end, label_day, label_time, " + ", ".join(
+    f"hashtags_{t} AS {t}" for t in VECTOR_TOPICS) + " FROM v")
+MINUTE_VOLUME_SNAPSHOT_SQL = _minutes_sql('"timestamp"', "SELECT * FROM v ORDER BY window_end DESC LIMIT 1")
+
+_WORDS_FROM_MESSAGES = f"""
+mclean AS (SELECT "timestamp", category, list_filter(string_split({CLEAN_SQL}, ' '), lambda x: x <> '') AS toks
+           FROM mposts WHERE category IS NOT NULL),
+mwords AS (SELECT "timestamp", category, unnest(toks) AS word FROM mclean WHERE len(toks) > 0),
+mkept AS (SELECT * FROM mwords WHERE word NOT IN (SELECT word FROM stop_words WHERE word IS NOT NULL)),
+mtags0 AS (SELECT "timestamp", category, unnest(entities.hashtags) AS tag FROM mposts
+           WHERE category IS NOT NULL AND entities.hashtags IS NOT NULL),
+mtags AS (SELECT "timestamp", category, '#' || lower(tag.text) AS hashtag FROM mtags0 WHERE tag.text IS NOT NULL)
+"""
+
+_PANE = "to_timestamp(floor(epoch(\"timestamp\") / 10) * 10)"
+
+LIVE_WORD_BOARD_SQL = f"""
+WITH {MESSAGES_CTE}, {_WORDS_FROM_MESSAGES},
+p AS (SELECT {_PANE} AS pane, category, word, count(*) AS c FROM mkept GROUP BY ALL),
+w AS (SELECT pane - to_seconds(j * 10) AS window_start, category, word, sum(c)::BIGINT AS count
+      FROM p, range(0, 90) t(j) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start, category ORDER BY count DESC, word) AS rank FROM w)
+SELECT r.window_start, r.window_start + INTERVAL 15 MINUTE AS window_end, r.category, r.rank::INT AS rank, r.word, r.count
+FROM r JOIN topic_config c USING (category) WHERE r.rank <= c.top_words
+"""
+
+LIVE_HASHTAG_BOARD_SQL = f"""
+WITH {MESSAGES_CTE}, {_WORDS_FROM_MESSAGES},
+p AS (SELECT {_PANE} AS pane, category, hashtag, count(*) AS c FROM mtags GROUP BY ALL),
+w AS (SELECT pane - to_seconds(j * 10) AS window_start, category, hashtag, sum(c)::BIGINT AS count
+      FROM p, range(0, 90) t(j) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start, category ORDER BY count DESC, hashtag) AS rank FROM w)
+SELECT r.window_start, r.window_start + INTERVAL 15 MINUTE AS window_end, r.category, r.rank::INT AS rank, r.hashtag, r.count
+FROM r JOIN topic_config c USING (category) WHERE r.rank <= c.top_hashtags
+"""
+
+LIVE_AUTHOR_BOARD_SQL = f"""
+WITH {MESSAGES_CTE},
+e AS (SELECT {_PANE} AS pane, category, screen_name, id_tweet, followers_count_author AS followers FROM mposts
+      WHERE category IS NOT NULL AND followers_count_author IS NOT NULL),
+w AS (SELECT pane - to_seconds(j * 10) AS window_start, category, screen_name, id_tweet, followers
+      FROM e, range(0, 90) t(j)),
+r AS (SELECT *, row_number() OVER (PARTITION BY window_start, category
+                                   ORDER BY followers DESC, screen_name, id_tweet) AS rank FROM w)
+SELECT r.window_start, r.window_start + INTERVAL 15 MINUTE AS window_end, r.category, r.rank::INT AS rank,
+       r.screen_name, r.id_tweet, r.followers
+FROM r JOIN topic_config c USING (category) WHERE r.rank <= c.top_authors
+"""
+
+LIVE_BOARD_SNAPSHOT_SQL = f"""
+WITH {MESSAGES_CTE}, {_WORDS_FROM_MESSAGES},
+b AS (SELECT to_timestamp(floor(epoch(max("timestamp")) / 10) * 10 + 10) AS hi FROM mposts WHERE category IS NOT NULL),
+lim AS (SELECT hi, hi - INTERVAL 15 MINUTE AS lo FROM b),
+wc AS (SELECT category, word AS item, count(*) AS value FROM mkept, lim WHERE "timestamp" >= lo AND "timestamp" < hi GROUP BY ALL),
+hc AS (SELECT category, hashtag AS item, count(*) AS value FROM mtags, lim WHERE "timestamp" >= lo AND "timestamp" < hi GROUP BY ALL),
+ac AS (SELECT category, screen_name AS item, followers_count_author AS value, id_tweet FROM mposts, lim
+       WHERE "timestamp" >= lo AND "timestamp" < hi AND category IS NOT NULL AND followers_count_author IS NOT NULL),
+r AS (
+  SELECT category, 'words' AS board, row_number() OVER (PARTITION BY category ORDER BY value DESC, item) AS rank, item, value FROM wc
+  UNION ALL
+  SELECT category, 'hashtags', row_number() OVER (PARTITION BY category ORDER BY value DESC, item), item, value FROM hc
+  UNION ALL
+  SELECT category, 'authors', row_number() OVER (PARTITION BY category ORDER BY value DESC, item, id_tweet), item, value FROM ac)
+SELECT r.category, r.board, r.rank::INT AS rank, r.item, r.value, (SELECT hi FROM lim) AS window_end
+FROM r JOIN topic_config c USING (category)
+WHERE r.rank <= CASE r.board WHEN 'words' THEN c.top_words WHEN 'hashtags' THEN c.top_hashtags ELSE c.top_authors END
+"""

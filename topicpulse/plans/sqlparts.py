@@ -47,3 +47,42 @@ WHERE r.followers_count_author > c.min_followers
 GROUP BY r.category, r.screen_name, c.min_rate
 HAVING 100 * avg({rate_sql(shares)}) > c.min_rate
 """
+
+
+# Topic messages decoded by DuckDB's JSON functions, with the same validity and typing rules.
+def _str(path: str, src: str = "s") -> str:
+    return f"CASE WHEN json_type({src}, '{path}') = 'VARCHAR' THEN json_extract_string({src}, '{path}') END"
+
+
+def _int(path: str, src: str = "s") -> str:
+    return (f"CASE WHEN json_type({src}, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract({src}, '{path}') AS BIGINT) END")
+
+
+_ENTITIES = ("CASE WHEN json_type(s, '$.entities') = 'OBJECT' THEN struct_pack(hashtags := "
+             "CASE WHEN json_type(s, '$.entities.hashtags') = 'ARRAY' THEN list_transform("
+             "json_extract(s, '$.entities.hashtags[*]'), lambda h: struct_pack(text := " + _str("$.text", "h") + ")) END) END")
+
+MESSAGE_FIELDS_SQL = ",\n".join([
+    f"try_strptime({_str('$.ingest_ts')}, '%Y-%m-%dT%H:%M:%S.%fZ')::TIMESTAMPTZ AS ingest_ts",
+    f"{_str('$.created_at_Date')} AS created_at_Date", f"{_str('$.created_at_Time')} AS created_at_Time",
+    f"{_str('$.category')} AS category", f"{_int('$.id_tweet')} AS id_tweet", f"{_int('$.id_Author')} AS id_Author",
+    f"{_str('$.screen_name')} AS screen_name", f"{_str('$.text')} AS text",
+    f"{_int('$.followers_count_author')} AS followers_count_author",
+    f"{_int('$.friends_count_author')} AS friends_count_author",
+    f"{_int('$.listed_count_author')} AS listed_count_author",
+    f"{_int('$.favourites_count_author')} AS favourites_count_author",
+    f"{_str('$.created_at_author')} AS created_at_author", f"{_int('$.favourites_count')} AS favourites_count",
+    f"{_int('$.retweet_count')} AS retweet_count", f"{_int('$.likes_count')} AS likes_count",
+    f"{_int('$.replies_count')} AS replies_count", f"{_ENTITIES} AS entities",
+])
+
+MESSAGES_CTE = f"""
+msgs AS (SELECT topic, "timestamp", value, try(decode(value)) AS s FROM topic_messages),
+classified AS (
+  SELECT *, CASE WHEN s IS NULL OR NOT coalesce(json_valid(s), false) OR json_type(s) <> 'OBJECT'
+                      OR NOT regexp_matches(s, '^\\s*\\{{') THEN 'malformed'
+                 WHEN coalesce(json_type(s, '$.text'), '') <> 'VARCHAR' THEN 'no_text' END AS reason
+  FROM msgs),
+mposts AS (SELECT topic, "timestamp", {MESSAGE_FIELDS_SQL} FROM classified WHERE reason IS NULL)
+"""

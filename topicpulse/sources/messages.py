@@ -52,8 +52,8 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """
     raw = F.col(value_col).cast("string")
     v = F.try_parse_json(raw)
-    is_object = v.isNotNull() & F.regexp_like(raw, F.lit(r"^\s*\{")) & F.is_valid_utf8(raw)
-    text_ok = F.schema_of_variant(_field(v, "$.text")) == "STRING"
+    is_object = F.coalesce(v.isNotNull() & F.regexp_like(raw, F.lit(r"^\s*\{")) & F.is_valid_utf8(raw), F.lit(False))
+    text_ok = F.coalesce(F.schema_of_variant(_field(v, "$.text")) == "STRING", F.lit(False))
     fields = []
     for f in POST.fields:
         if f.name == "entities":
