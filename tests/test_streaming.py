@@ -3,8 +3,6 @@
 import json
 import tempfile
 
-from pyspark.sql import functions as F
-
 from tests.helpers import config_df, utc
 from topicpulse.config import Topics
 from topicpulse.schemas import MESSAGE
@@ -75,7 +73,7 @@ def test_live_boards_stream_equals_one_batch(spark):
     one = valid_posts(decode_messages(all_messages(spark, f"{root}/src")), ["timestamp"])
     parts = lb.pane_partials(one, stop, topics, "timestamp")
     for name, df in parts.items():
-        df.write.parquet(f"{root}/one/{name}/batch_id=0")
+        lb.write_panes(df, f"{root}/one", name, 0)
 
     def boards(out):
         panes = [lb.read_panes(spark, out, n) for n in (lb.WORD_PANES, lb.HASHTAG_PANES, lb.AUTHOR_PANES)]
@@ -125,12 +123,18 @@ def test_dedup_emits_each_key_once(spark):
     land(spark, f"{root}/src", [[r] for r in rows])
     posts = valid_posts(decode_messages(messages_stream(spark, f"{root}/src")), ["timestamp"])
     await_all([dd.start_dedup(posts, f"{root}/out", f"{root}/ck", CATCH_UP)])
-    emitted = spark.read.schema(dd.OUTPUT_SCHEMA).parquet(f"{root}/out")
+    emitted = dd.read_dedup(spark, f"{root}/out")
     got = sorted((r["category"], r["id_tweet"], r["copies"]) for r in emitted.collect())
-    # Keys whose horizon closed before the last message are released; key 3 is still open.
+    # Sessions whose horizon closed before the last message are released; key 3 is still open.
     assert got == [("Musica", 1, 1), ("Sport", 1, 2), ("Sport", 2, 1)]
     first = emitted.where("category = 'Sport' AND id_tweet = 1").first()["first_timestamp"]
     assert first.replace(tzinfo=None) == utc(2019, 9, 16, 10, 0, 1).replace(tzinfo=None)
     whole = dd.dedup_batch(valid_posts(decode_messages(all_messages(spark, f"{root}/src")), ["timestamp"]))
     assert whole.count() == 4
-    assert emitted.where(F.col("copies") > 0).count() == 3
+    sessions = dd.read_sessions(spark, f"{root}/out")
+    assert sessions.count() == 3
+    rest = dd.dedup_batch(dd.uncovered(valid_posts(decode_messages(all_messages(spark, f"{root}/src")), ["timestamp"]),
+                                       sessions))
+    assert [(r["id_tweet"], r["copies"]) for r in rest.collect()] == [(3, 1)]
+    full = dd.fold_sessions(sessions.select(*dd.KEYS, "first_timestamp", "copies").unionByName(rest))
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, whole.collect()))

@@ -59,16 +59,16 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def message_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Redelivered messages dropped in the stream: each post's first message per topic, with copies.
 
-    Keys the stream has not yet released when the landed log ends (their redelivery
-    horizon is still open) are reported from the same rows, so the result covers the log.
+    Sessions the stream has not yet closed when the landed log ends (their redelivery
+    horizon is still open) are completed from the rows no emitted session covers, so the
+    result covers the whole log.
     """
     run = RunFolders.fresh(spark, "message_dedup")
     q = dd.start_dedup(_message_posts(spark, tables_dir, stream=True), run.out("dedup"), run.checkpoint("dedup"), CATCH_UP)
     await_all([q])
-    emitted = spark.read.schema(dd.OUTPUT_SCHEMA).parquet(run.out("dedup"))
-    pending = dd.dedup_batch(_message_posts(spark, tables_dir, stream=False)) \
-        .join(emitted.select("category", "id_tweet"), ["category", "id_tweet"], "left_anti")
-    return emitted.unionByName(pending)
+    sessions = dd.read_sessions(spark, run.out("dedup"))
+    pending = dd.dedup_batch(dd.uncovered(_message_posts(spark, tables_dir, stream=False), sessions))
+    return dd.fold_sessions(sessions.select(*dd.KEYS, "first_timestamp", "copies").unionByName(pending))
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,7 +250,7 @@ FROM r JOIN topic_config c USING (category) WHERE r.rank <= c.top_authors
 
 LIVE_BOARD_SNAPSHOT_SQL = f"""
 WITH {MESSAGES_CTE}, {_WORDS_FROM_MESSAGES},
-b AS (SELECT to_timestamp(floor(epoch(max("timestamp")) / 10) * 10 + 10) AS hi FROM mposts WHERE category IS NOT NULL),
+b AS (SELECT to_timestamp(floor(epoch(max("timestamp")) / 10) * 10 + 10) AS hi FROM mposts),
 lim AS (SELECT hi, hi - INTERVAL 15 MINUTE AS lo FROM b),
 wc AS (SELECT category, word AS item, count(*) AS value FROM mkept, lim WHERE "timestamp" >= lo AND "timestamp" < hi GROUP BY ALL),
 hc AS (SELECT category, hashtag AS item, count(*) AS value FROM mtags, lim WHERE "timestamp" >= lo AND "timestamp" < hi GROUP BY ALL),

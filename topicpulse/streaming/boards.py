@@ -10,6 +10,7 @@ table is overwritten (an empty window gives empty boards, never the previous one
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,17 +26,34 @@ WORD_PANES = "word_panes"
 HASHTAG_PANES = "hashtag_panes"
 AUTHOR_PANES = "author_panes"
 SNAPSHOT = "board_snapshot"
+NEWEST_PANE = "newest_pane"
 
 PANE_SCHEMAS = {
-    WORD_PANES: "pane timestamp, category string, word string, count bigint, batch_id bigint",
-    HASHTAG_PANES: "pane timestamp, category string, hashtag string, count bigint, batch_id bigint",
-    AUTHOR_PANES: "pane timestamp, category string, screen_name string, id_tweet bigint, followers bigint, batch_id bigint",
+    WORD_PANES: "pane timestamp, category string, word string, count bigint",
+    HASHTAG_PANES: "pane timestamp, category string, hashtag string, count bigint",
+    AUTHOR_PANES: "pane timestamp, category string, screen_name string, id_tweet bigint, followers bigint",
 }
+# Pane tables are partitioned by day since the epoch, then by batch id: readers of recent
+# windows prune to one or two days (and Parquet statistics on ``pane`` skip older batch files
+# within a day), and a retried batch overwrites exactly its own partitions.
+PARTITIONS = ", pane_day bigint, batch_id bigint"
+
+
+def pane_day(col: F.Column) -> F.Column:
+    return F.floor(F.unix_seconds(col) / F.lit(86400)).cast("long")
+
+
+def write_panes(df: DataFrame, out_root: str, table: str, batch_id: int) -> None:
+    """Store one batch's pane partials, one file per day sorted by pane; rerunning the batch replaces them."""
+    df.withColumn("pane_day", pane_day(F.col("pane"))).withColumn("batch_id", F.lit(batch_id).cast("long")) \
+        .repartition("pane_day").sortWithinPartitions("pane") \
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("pane_day", "batch_id").parquet(f"{out_root}/{table}")
 
 
 def pane_partials(posts: DataFrame, stop_words: DataFrame, topics: Topics, ts: str) -> dict[str, DataFrame]:
     """Pane partials of a batch of post rows."""
-    staged = posts.withColumn("pane", pane_start(F.col(ts)))
+    staged = posts.where(F.col("category").isNotNull()).withColumn("pane", pane_start(F.col(ts)))
     words = w.word_counts(w.words(staged, stop_words, ["pane", "category", "id_tweet"]), ["pane", "category"])
     tags = extract_hashtags(staged, ["pane", "category"]).groupBy("pane", "category", "hashtag") \
         .agg(F.count(F.lit(1)).alias("count"))
@@ -47,8 +65,12 @@ def pane_partials(posts: DataFrame, stop_words: DataFrame, topics: Topics, ts: s
     return {WORD_PANES: words, HASHTAG_PANES: tags, AUTHOR_PANES: authors}
 
 
-def read_panes(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    return spark.read.schema(PANE_SCHEMAS[table]).parquet(f"{out_root}/{table}").drop("batch_id")
+def read_panes(spark: SparkSession, out_root: str, table: str, since: F.Column | None = None) -> DataFrame:
+    """A pane table; ``since`` limits it to panes at or after an instant (pruning day partitions)."""
+    df = spark.read.schema(PANE_SCHEMAS[table] + PARTITIONS).parquet(f"{out_root}/{table}")
+    if since is not None:
+        df = df.where((F.col("pane_day") >= pane_day(since)) & (F.col("pane") >= since))
+    return df.drop("pane_day", "batch_id")
 
 
 def window_of_panes(df: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
@@ -107,24 +129,37 @@ def start_live_boards(posts: DataFrame, stop_words: DataFrame, topics: Topics, o
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            for table, df in pane_partials(batch, stop_words, topics, ts).items():
-                df.write.mode("overwrite").parquet(f"{out_root}/{table}/batch_id={batch_id}")
-            publish_snapshot(spark, out_root, topics)
+            parts = pane_partials(batch, stop_words, topics, ts)
+            for table, df in parts.items():
+                write_panes(df, out_root, table, batch_id)
+            newest = batch.agg(F.max(F.unix_micros(pane_start(F.col(ts))))).first()[0]
+            publish_snapshot(spark, out_root, topics, newest)
         finally:
             batch.unpersist()
 
     return posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def publish_snapshot(spark: SparkSession, out_root: str, topics: Topics) -> None:
-    words = read_panes(spark, out_root, WORD_PANES)
-    tags = read_panes(spark, out_root, HASHTAG_PANES)
-    authors = read_panes(spark, out_root, AUTHOR_PANES)
-    latest = authors.select("pane").unionByName(words.select("pane")).unionByName(tags.select("pane")) \
-        .agg(F.max(F.unix_micros("pane")).alias("m")).first()["m"]
-    if latest is None:
+def publish_snapshot(spark: SparkSession, out_root: str, topics: Topics, batch_newest_us: int | None = None) -> None:
+    """Overwrite the snapshot with the boards of the newest window seen so far.
+
+    The newest pane is tracked in a one-row table beside the panes, so each trigger reads
+    only the last window's day partitions, not the whole pane history.
+    """
+    marker = f"{out_root}/{NEWEST_PANE}"
+    try:
+        known = spark.read.schema("newest_us bigint").parquet(marker).first()
+    except AnalysisException:
+        known = None
+    candidates = [v for v in (batch_newest_us, known[0] if known else None) if v is not None]
+    if not candidates:
         return
-    end = snapshot_end(F.timestamp_micros(F.lit(latest)))
+    newest = max(candidates)
+    if known is None or newest != known[0]:
+        spark.createDataFrame([(newest,)], "newest_us bigint").write.mode("overwrite").parquet(marker)
+    end = snapshot_end(F.timestamp_micros(F.lit(newest)))
+    since = end - F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
+    words, tags, authors = (read_panes(spark, out_root, t, since) for t in (WORD_PANES, HASHTAG_PANES, AUTHOR_PANES))
     newest_boards(words, tags, authors, topics, end).write.mode("overwrite").parquet(f"{out_root}/{SNAPSHOT}")
 
 

@@ -1,88 +1,66 @@
 """Message dedup stream: one row per (category, id_tweet) with its first arrival and copies.
 
-Redelivered messages repeat a post within a topic. A keyed state per (category, id_tweet)
-keeps the earliest message timestamp and the number of copies; once the event-time
-watermark passes the first arrival plus the redelivery horizon, the key is emitted once
-and a tombstone stays in state until a second horizon passes, so a restart (which
-resumes from the checkpointed state) or a straggling copy re-emits nothing.
+Redelivered messages repeat a post within a topic. The stream groups each key's messages
+into sessions (``session_window``): copies that arrive within the redelivery horizon of
+the previous one join the same session. A session is emitted once, in append mode, when
+the event-time watermark passes its end; its state lives in the state store, so a restart
+resumes from the checkpoint and re-emits nothing. Reading the dedup table folds any later
+sessions of the same key (copies arriving after a whole horizon of silence) into its row.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-# The keyed function runs in Python workers; ship this module with it rather than
-# requiring the package to be installed on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 HORIZON = "1 hour"
-OUTPUT_SCHEMA = "category string, id_tweet bigint, first_timestamp timestamp, copies bigint"
-STATE_SCHEMA = "first_us bigint, copies bigint, emitted boolean"
-
-
-def _horizon_us(horizon: str) -> int:
-    value, unit = horizon.split()
-    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
-    return int(value) * scale * 1_000_000
-
-
-def _set_timeout(state: GroupState, at_ms: int) -> None:
-    state.setTimeoutTimestamp(max(at_ms, state.getCurrentWatermarkMs() + 1))
-
-
-def _dedup_fn(horizon_us: int):
-    def fn(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        category, id_tweet = key
-        if state.hasTimedOut:
-            first_us, copies, emitted = state.get
-            if emitted:
-                state.remove()
-                return
-            state.update((first_us, copies, True))
-            _set_timeout(state, (first_us + 2 * horizon_us) // 1000)
-            yield pd.DataFrame({"category": [category], "id_tweet": [id_tweet],
-                                "first_timestamp": [pd.Timestamp(first_us, unit="us", tz="UTC")],
-                                "copies": [copies]})
-            return
-        first_us, copies, emitted = state.get if state.exists else (None, 0, False)
-        for pdf in batches:
-            us = pdf["ts_us"]
-            if emitted:
-                continue
-            batch_min = int(us.min())
-            first_us = batch_min if first_us is None else min(first_us, batch_min)
-            copies += len(pdf)
-        state.update((first_us, copies, emitted))
-        _set_timeout(state, (first_us + (2 if emitted else 1) * horizon_us) // 1000)
-        return
-        yield
-
-    return fn
-
-
-def dedup_state(messages: DataFrame, horizon: str = HORIZON, ts: str = "timestamp") -> DataFrame:
-    """The keyed dedup over a stream of valid messages with ``category`` and ``id_tweet``."""
-    keyed = messages.where(F.col("category").isNotNull() & F.col("id_tweet").isNotNull()) \
-        .withWatermark(ts, horizon).select("category", "id_tweet", ts, F.unix_micros(ts).alias("ts_us"))
-    return keyed.groupBy("category", "id_tweet").applyInPandasWithState(
-        _dedup_fn(_horizon_us(horizon)), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+OUTPUT_SCHEMA = ("category string, id_tweet bigint, first_timestamp timestamp, copies bigint, "
+                 "session_start timestamp, session_end timestamp")
+KEYS = ["category", "id_tweet"]
+
+
+def _keyed(messages: DataFrame) -> DataFrame:
+    return messages.where(F.col("category").isNotNull() & F.col("id_tweet").isNotNull())
+
+
+def dedup_sessions(messages: DataFrame, horizon: str = HORIZON, ts: str = "timestamp") -> DataFrame:
+    """Per key and redelivery session: first message timestamp and number of copies."""
+    return _keyed(messages).withWatermark(ts, horizon) \
+        .groupBy(*KEYS, F.session_window(F.col(ts), horizon).alias("session")) \
+        .agg(F.min(ts).alias("first_timestamp"), F.count(F.lit(1)).alias("copies")) \
+        .select(*KEYS, "first_timestamp", "copies", F.col("session.start").alias("session_start"),
+                F.col("session.end").alias("session_end"))
 
 
 def start_dedup(messages: DataFrame, out_path: str, checkpoint: str, trigger: dict,
                 horizon: str = HORIZON) -> StreamingQuery:
-    return dedup_state(messages, horizon).writeStream.format("parquet").outputMode("append") \
+    return dedup_sessions(messages, horizon).writeStream.format("parquet").outputMode("append") \
         .option("checkpointLocation", checkpoint).trigger(**trigger).start(out_path)
 
 
+def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out_path)
+
+
+def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
+    """The dedup table with one row per key (sessions of a key folded together)."""
+    return fold_sessions(read_sessions(spark, out_path))
+
+
+def uncovered(messages: DataFrame, sessions: DataFrame, ts: str = "timestamp") -> DataFrame:
+    """Messages that belong to no emitted session (their session is still open)."""
+    s = sessions.select(*[F.col(k).alias(f"s_{k}") for k in KEYS], "session_start", "session_end")
+    cond = (F.col("category") == F.col("s_category")) & (F.col("id_tweet") == F.col("s_id_tweet")) \
+        & (F.col(ts) >= F.col("session_start")) & (F.col(ts) < F.col("session_end"))
+    return _keyed(messages).join(s, cond, "left_anti")
+
+
+def fold_sessions(sessions: DataFrame) -> DataFrame:
+    return sessions.groupBy(*KEYS).agg(F.min("first_timestamp").alias("first_timestamp"),
+                                       F.sum("copies").alias("copies"))
+
+
 def dedup_batch(messages: DataFrame, ts: str = "timestamp") -> DataFrame:
     """The same result over a bounded table: first arrival and copies per key."""
-    return messages.where(F.col("category").isNotNull() & F.col("id_tweet").isNotNull()) \
-        .groupBy("category", "id_tweet").agg(F.min(ts).alias("first_timestamp"), F.count(F.lit(1)).alias("copies"))
+    return _keyed(messages).groupBy(*KEYS).agg(F.min(ts).alias("first_timestamp"), F.count(F.lit(1)).alias("copies"))
