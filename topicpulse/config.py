@@ -67,6 +67,12 @@ class Topics:
             return F.lit(default)
         return expr.otherwise(F.lit(default))
 
+    def per_topic_value(self, attr: str, category: str):
+        for t in self.items:
+            if t.category == category:
+                return getattr(t, attr)
+        return None
+
     def max_of(self, attr: str) -> int:
         return max((getattr(t, attr) for t in self.items), default=0)
 

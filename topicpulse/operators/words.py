@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicpulse.config import Topics
 from topicpulse.functions.text import tokenize, word_array
 from topicpulse.operators.ranking import bounded_broadcast, bounded_values, top_k
 
@@ -64,6 +65,62 @@ def word_pairs(arrays: DataFrame, keys: list[str]) -> DataFrame:
     return arrays.where(F.size(arr) > 1).select(*keys, F.inline(pairs))
 
 
+# Words per topic used to bound the k-th best pair count, and the largest frequent-word set
+# inlined as a membership test; beyond it pairs are formed from all words.
+PAIR_CANDIDATE_WORDS = 64
+PAIR_FREQUENT_INLINE = 50_000
+
+
+def _member_of(words_list: list[str]):
+    return lambda x: x.isin(*words_list)
+
+
+def _keep_words(allowed: dict[str, list[str]]) -> Column:
+    """Per category, the row's words restricted to that category's allowed words (an InSet test)."""
+    expr = F.col("words")
+    for category, words_list in allowed.items():
+        expr = F.when(F.col("category") == category, F.filter(F.col("words"), _member_of(words_list))).otherwise(expr)
+    return expr
+
+
+def _pair_counts(arrays: DataFrame) -> DataFrame:
+    return word_pairs(arrays, ["category"]).groupBy("category", "word_a", "word_b").agg(F.count(F.lit(1)).alias("posts"))
+
+
+def top_word_pairs(arrays: DataFrame, topics: Topics) -> DataFrame:
+    """Per category, the top ``top_words`` pairs of distinct words by number of rows holding both.
+
+    Exact, with pruning: the k-th best count among pairs of a topic's most frequent words
+    is a lower bound of its true k-th best count, and a pair can only reach that count if
+    both its words occur in at least that many rows. Pairs are then formed only among
+    such words, instead of among every word of every post.
+    """
+    k_max = topics.max_of("top_words")
+    rows = arrays.where(F.size("words") > 1).checkpoint()
+    doc_freq = rows.select("category", F.explode("words").alias("word")).groupBy("category", "word") \
+        .agg(F.count(F.lit(1)).alias("rows"))
+    cands = top_k(doc_freq, ["category"], [F.desc("rows"), F.asc("word")], PAIR_CANDIDATE_WORDS) \
+        .groupBy("category").agg(F.collect_list("word").alias("ws")).collect()
+    candidate_pairs = _pair_counts(rows.select("category", _keep_words({r["category"]: r["ws"] for r in cands})
+                                               .alias("words")))
+    ranked = top_k(candidate_pairs, ["category"], [F.desc("posts")], k_max, topics.per_topic("top_words"))
+    bounds = {r["category"]: (r["bound"] if r["n"] >= (topics.per_topic_value("top_words", r["category"]) or 0) else 1)
+              for r in ranked.groupBy("category").agg(F.min("posts").alias("bound"), F.count(F.lit(1)).alias("n")).collect()}
+    bound_expr = F.lit(1)
+    for category, bound in bounds.items():
+        bound_expr = F.when(F.col("category") == category, F.lit(bound)).otherwise(bound_expr)
+    frequent = doc_freq.where(F.col("rows") >= bound_expr).select("category", "word") \
+        .limit(PAIR_FREQUENT_INLINE + 1).collect()
+    kept = rows
+    if len(frequent) <= PAIR_FREQUENT_INLINE:
+        allowed: dict[str, list[str]] = {c: [] for c in bounds}
+        for r in frequent:
+            allowed.setdefault(r["category"], []).append(r["word"])
+        kept = rows.select("category", _keep_words(allowed).alias("words"))
+    return top_k(_pair_counts(kept), ["category"], [F.desc("posts"), F.asc("word_a"), F.asc("word_b")],
+                 k_max, topics.per_topic("top_words"))
+
+
 def approx_vocabulary(words_df: DataFrame, by: list[str], rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct words per group (mergeable partial sketches)."""
     return words_df.groupBy(*by).agg(F.approx_count_distinct("word", rsd).cast("double").alias("words"))

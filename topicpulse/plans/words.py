@@ -12,6 +12,7 @@ from topicpulse.operators import authors as au
 from topicpulse.operators import words as w
 from topicpulse.operators.ranking import top_k
 from topicpulse.plans.sqlparts_text import CLEAN_SQL, HASHTAGS_CTE, TOKENS_CTE
+from topicpulse.session import ensure_checkpoint_dir
 from topicpulse.sources.tables import Tables
 
 
@@ -171,12 +172,10 @@ def top_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per topic, the pairs of distinct words that most often appear in the same post."""
     t = Tables(spark, tables_dir)
     topics = Topics.from_table(t.topic_config)
-    arrays = w.distinct_word_arrays(t.post_archive, t.stop_words, ["category"])
-    counts = w.word_pairs(arrays, ["category"]).groupBy("category", "word_a", "word_b") \
-        .agg(F.count(F.lit(1)).alias("posts"))
-    return top_k(counts, ["category"], [F.desc("posts"), F.asc("word_a"), F.asc("word_b")],
-                 topics.max_of("top_words"), topics.per_topic("top_words")) \
-        .select("category", "rank", "word_a", "word_b", "posts")
+    ensure_checkpoint_dir(spark)
+    arrays = w.distinct_word_arrays(t.post_archive.where(F.col("category").isin(topics.names)), t.stop_words,
+                                    ["category"])
+    return w.top_word_pairs(arrays, topics).select("category", "rank", "word_a", "word_b", "posts")
 
 
 TOP_WORD_PAIRS_SQL = f"""
