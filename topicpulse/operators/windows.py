@@ -1,13 +1,12 @@
-"""Sliding windows by panes (T1): count once per slide-sized pane, then expand pane totals.
+"""Sliding windows by panes (T1): count once per slide-sized pane, then combine pane totals.
 
-A 15-minute window sliding by 10 s puts every row in 90 windows. Counting rows into 10 s
-panes first and expanding only the pane totals to the windows that contain them gives the
-same sums while the 90-fold expansion applies to already-aggregated data.
+A 15-minute window sliding by 10 s puts every row in 90 windows. Rows are counted into
+10 s panes first; window sums are then derived from pane totals, never from rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WINDOW_SECONDS = 15 * 60
@@ -34,9 +33,28 @@ def panes_to_windows(panes: DataFrame, pane_col: str = "pane", window_seconds: i
 
 def sliding_sums(panes: DataFrame, keys: list[str], value: str, window_seconds: int = WINDOW_SECONDS,
                  slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """Sum of ``value`` per (window_start, keys) over every sliding window."""
-    expanded = panes_to_windows(panes.select("pane", *keys, value), "pane", window_seconds, slide_seconds)
-    return expanded.groupBy("window_start", *keys).agg(F.sum(value).alias(value))
+    """Sum of ``value`` per (window_start, keys) over every sliding window with a non-zero sum.
+
+    Each pane total becomes two events: +value at the first window start that holds the
+    pane and -value just past the last one. A running sum of events per key, in time order,
+    is the window sum, constant between consecutive events; each interval with a positive
+    sum is expanded into its window starts. The data is shuffled once, by key; a key's
+    events are bounded by the number of panes in the time range, however large the data.
+    """
+    if window_seconds % slide_seconds:
+        raise ValueError("window length must be a whole number of slides")
+    lead_in = window_seconds - slide_seconds
+    p = F.unix_seconds(F.col("pane"))
+    events = panes.select(*keys, (p - lead_in).alias("t"), F.col(value).alias("d")).unionByName(
+        panes.select(*keys, (p + slide_seconds).alias("t"), (-F.col(value)).alias("d")))
+    w = Window.partitionBy(*keys).orderBy("t")
+    stepped = events.select(*keys, "t",
+                            F.sum("d").over(w.rangeBetween(Window.unboundedPreceding, Window.currentRow)).alias("total"),
+                            F.lead("t").over(w).alias("next_t"))
+    spans = stepped.where((F.col("total") > 0) & (F.col("next_t") > F.col("t")))
+    return spans.select(F.explode(F.sequence("t", F.col("next_t") - slide_seconds, F.lit(slide_seconds))).alias("s"),
+                        *keys, F.col("total").alias(value)) \
+        .select(F.timestamp_seconds("s").alias("window_start"), *keys, value)
 
 
 def as_of_range(ts: Column, as_of: str, window_seconds: int = WINDOW_SECONDS) -> Column:

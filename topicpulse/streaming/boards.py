@@ -20,7 +20,7 @@ from topicpulse.functions.text import extract_hashtags
 from topicpulse.operators import boards as bd
 from topicpulse.operators import words as w
 from topicpulse.operators.ranking import top_k
-from topicpulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane_start, sliding_sums
+from topicpulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane_start, panes_to_windows, sliding_sums
 
 WORD_PANES = "word_panes"
 HASHTAG_PANES = "hashtag_panes"
@@ -73,20 +73,12 @@ def read_panes(spark: SparkSession, out_root: str, table: str, since: F.Column |
     return df.drop("pane_day", "batch_id")
 
 
-def window_of_panes(df: DataFrame, window_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
-    """Author pane entries expanded to every window containing their pane (entries are not summed)."""
-    n = window_seconds // slide_seconds
-    others = [c for c in df.columns if c != "pane"]
-    return df.select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(n - 1)), lambda j: F.timestamp_seconds(
-        F.unix_seconds(F.col("pane")) - j * slide_seconds))).alias("window_start"), *others)
-
-
 def boards_from_panes(words: DataFrame, tags: DataFrame, authors: DataFrame, topics: Topics) -> dict[str, DataFrame]:
     """Ranked boards of every window, in long form per board, with window start and end."""
     by = ["window_start", "category"]
     word_counts = sliding_sums(words, ["category", "word"], "count")
     tag_counts = sliding_sums(tags, ["category", "hashtag"], "count")
-    entries = window_of_panes(authors)
+    entries = panes_to_windows(authors)
     end = (F.col("window_start") + F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))).alias("window_end")
     word_rows = top_k(word_counts, by, [F.desc("count"), F.asc("word")], topics.max_of("top_words"),
                       topics.per_topic("top_words")).select("window_start", end, "category", "rank", "word", "count")
