@@ -24,7 +24,7 @@ VALUES = [
 
 
 def expected(value: bytes):
-    """Reference decoding with Python's json module."""
+    """Independent decoding with Python's json module."""
     try:
         s = value.decode("utf-8")
     except UnicodeDecodeError:
@@ -48,7 +48,7 @@ def expected(value: bytes):
     return None, (obj["text"], ints["id_tweet"], ints["followers_count_author"], tags)
 
 
-def test_decode_matches_reference(spark):
+def test_decode_matches_python_json(spark):
     rows = [("Sport", None, bytearray(v), utc(2019, 9, 16, 10, 0, i)) for i, v in enumerate(VALUES)]
     got = decode_messages(spark.createDataFrame(rows, MESSAGE)).orderBy("timestamp").collect()
     for value, r in zip(VALUES, got):

@@ -9,7 +9,7 @@ from topicpulse.operators.graph import cooccurrence_links, hashtag_components, p
 
 
 def brute_components(post_tags, min_posts=3):
-    """Reference: count pairs per post set, link frequent pairs, union-find."""
+    """Brute force: count pairs per post set, link frequent pairs, union-find."""
     counts = {}
     for tags in post_tags.values():
         s = sorted(set(tags))

@@ -1,4 +1,4 @@
-"""Counter parsing and the per-post engagement rate (F6)."""
+"""Counter parsing and the per-post engagement rate."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Rendering of results as JSON documents for publication (F8)."""
+"""Rendering of results as JSON documents for publication."""
 
 from __future__ import annotations
 

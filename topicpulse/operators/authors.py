@@ -1,4 +1,4 @@
-"""Author boards (K3): posts of the most followed authors, and distinct-author boards."""
+"""Author boards: posts of the most followed authors, and distinct-author boards."""
 
 from __future__ import annotations
 

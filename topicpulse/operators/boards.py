@@ -1,4 +1,4 @@
-"""Leaderboards (K1-K3, A9): word, hashtag and author boards per group, and their documents.
+"""Leaderboards: word, hashtag and author boards per group, and their documents.
 
 A board is a ranked list per group (a topic, or a window and a topic). The three boards
 share one long layout ``(…group, board, rank, item, value)``; documents fold a board into

@@ -1,4 +1,4 @@
-"""Engagement scoring (F6, P5, A8, P7): post rates, author means and influencer reports.
+"""Engagement scoring: post rates, author means and influencer reports.
 
 An author's engagement rate is 100 x the mean of their posts' rates (a mean of ratios,
 not a ratio of sums). The reported follower count is that of the author's latest post by

@@ -1,4 +1,4 @@
-"""Interaction statistics: current readings, archive refresh (J1, J2) and compaction.
+"""Interaction statistics: current readings, archive refresh and compaction.
 
 Scraped statistics hold zero or more observations per post. The newest observation of
 each post is chosen with ``max_by`` over an ordering struct, which aggregates partially on

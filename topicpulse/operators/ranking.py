@@ -1,4 +1,4 @@
-"""Top-k per group (K1-K3) and checked broadcasts.
+"""Top-k per group and checked broadcasts.
 
 Ranking uses ``row_number`` over a window with a total order (ties broken by name and
 id), filtered first by a literal k. Spark then plans a ``WindowGroupLimit`` on both sides

@@ -1,4 +1,4 @@
-"""Feed filtering and topic routing of raw posts (P1-P4).
+"""Feed filtering and topic routing of raw posts.
 
 A raw post's *search text* is its lower-cased short text, plus its retweeted text when it
 is a retweet; extended text is not searched. A topic matches when one of its keywords

@@ -1,4 +1,4 @@
-"""Topic volume (A3-A7, A10, W1, F7): posts and hashtag uses per minute, hour and day.
+"""Topic volume: posts and hashtag uses per minute, hour and day.
 
 Minutes are tumbling, half-open one-minute windows; a minute is labelled on the local
 clock by its window *end* (a post at 10:58:30 is in minute 10:59). Four-topic rows are

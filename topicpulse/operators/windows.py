@@ -1,4 +1,4 @@
-"""Sliding windows by panes (T1): count once per slide-sized pane, then combine pane totals.
+"""Sliding windows by panes: count once per slide-sized pane, then combine pane totals.
 
 A 15-minute window sliding by 10 s puts every row in 90 windows. Rows are counted into
 10 s panes first; window sums are then derived from pane totals, never from rows.

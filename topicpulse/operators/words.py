@@ -1,4 +1,4 @@
-"""Word statistics of posts (A1, J3, K1): tokens, stop words, counts, pairs, vocabulary.
+"""Word statistics of posts: tokens, stop words, counts, pairs, vocabulary.
 
 Words are the tokens of the cleaned text (see ``functions.text``) that are not stop
 words. Stop words are removed with an anti-join against the stop-word table, broadcast

@@ -1,4 +1,4 @@
-"""Shared SQL fragments of the reference statements (DuckDB dialect)."""
+"""Shared fragments of the SQL statements that state job results (DuckDB dialect)."""
 
 # Counter strings: trimmed, digits only, else null.
 def parse_counter_sql(col: str) -> str:
@@ -64,7 +64,7 @@ _ENTITIES = ("CASE WHEN json_type(s, '$.entities') = 'OBJECT' THEN struct_pack(h
              "json_extract(s, '$.entities.hashtags[*]'), lambda h: struct_pack(text := " + _str("$.text", "h") + ")) END) END")
 
 MESSAGE_FIELDS_SQL = ",\n".join([
-    f"try_strptime({_str('$.ingest_ts')}, '%Y-%m-%dT%H:%M:%S.%fZ')::TIMESTAMPTZ AS ingest_ts",
+    f"timezone('UTC', try_strptime({_str('$.ingest_ts')}, '%Y-%m-%dT%H:%M:%S.%fZ')) AS ingest_ts",
     f"{_str('$.created_at_Date')} AS created_at_Date", f"{_str('$.created_at_Time')} AS created_at_Time",
     f"{_str('$.category')} AS category", f"{_int('$.id_tweet')} AS id_tweet", f"{_int('$.id_Author')} AS id_Author",
     f"{_str('$.screen_name')} AS screen_name", f"{_str('$.text')} AS text",

@@ -1,4 +1,4 @@
-"""Document dumps (S9, S10): bulk JSON-lines export of a table and typed import back.
+"""Document dumps: bulk JSON-lines export of a table and typed import back.
 
 Export writes one JSON object per row (null fields omitted, timestamps as ISO-8601 UTC
 with microseconds, 64-bit ids as exact integers). Import reads dump files with a declared

@@ -1,4 +1,4 @@
-"""Decoding of topic messages into typed post rows, with rejects (F1, D14).
+"""Decoding of topic messages into typed post rows, with rejects.
 
 A message is valid when its value is UTF-8 text holding a JSON object whose ``text`` is a
 JSON string. Each value is parsed once into a ``VARIANT``; every field is then read by

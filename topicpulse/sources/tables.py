@@ -1,4 +1,4 @@
-"""Scans of the engine's tables (S5), in batch and as streams (S1, S3).
+"""Scans of the engine's tables, in batch and as streams.
 
 A table is a Parquet dataset named ``<name>.parquet`` inside a tables folder. Reads use
 the declared schema, so types never drift with the files, and Catalyst prunes columns

@@ -1,4 +1,4 @@
-"""Topic archiver (S3, S4, F1): every valid message appended as a typed post row.
+"""Topic archiver: every valid message appended as a typed post row.
 
 The archive is partitioned by category and local day; invalid messages go to a rejects
 folder beside it. Both sinks are file sinks with their own checkpoints, so a restart

@@ -1,4 +1,4 @@
-"""Live leaderboards (T1, A1, A2, K1-K3, S8): 15-minute windows sliding every 10 seconds.
+"""Live leaderboards: 15-minute windows sliding every 10 seconds.
 
 Each micro-batch is reduced to 10-second pane partials (word and hashtag counts per pane
 and topic, and each pane's top author entries) and appended to pane tables under its

@@ -1,4 +1,4 @@
-"""Feed ingest (S1, P1-P4, S2): raw posts routed into per-topic post records and published.
+"""Feed ingest: raw posts routed into per-topic post records and published.
 
 Each record is published as a JSON message to the folder (or broker topic) named by its
 category; raw rows without text are quarantined. Both sinks are checkpointed file sinks,

@@ -1,4 +1,4 @@
-"""Minute volume streams (T2, A3-A5, S6-S8): four-topic posts and hashtag rows per minute.
+"""Minute volume streams: four-topic posts and hashtag rows per minute.
 
 One watermarked tumbling-window aggregation counts posts and hashtag uses of every topic
 per minute (conditional aggregation, one row per minute). In append mode each minute is
