@@ -36,10 +36,17 @@ def build_session(app: str = "topicpulse", master: str | None = None, shuffle_pa
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    Without that setting, the context's checkpoint folder is used, then a ``topicpulse-work``
+    folder in the session's warehouse location, which a cluster configures as shared storage.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = f"{warehouse.rstrip('/')}/topicpulse-work"
     return root.rstrip("/")
 
 
