@@ -16,6 +16,12 @@ from topicpulse.functions.counters import engagement_rate
 
 RETWEETS = "retweet_count"
 REPLIES = "replies_count"
+# Means of rates are reported to 9 decimals: beyond that they depend on summation order.
+RATE_DECIMALS = 9
+
+
+def _mean_rate_percent(col: str = "rate"):
+    return F.round(F.avg(col) * 100, RATE_DECIMALS)
 
 
 def post_engagement_rate(posts: DataFrame, shares: str = RETWEETS) -> DataFrame:
@@ -34,7 +40,7 @@ def author_engagement(posts: DataFrame, shares: str = RETWEETS) -> DataFrame:
                          engagement_rate(shares=shares).alias("rate")).where(F.col("rate").isNotNull())
     return rated.groupBy("category", "screen_name").agg(
         _latest_followers().alias("followers"),
-        (F.avg("rate") * 100).alias("engagement_rate"),
+        _mean_rate_percent().alias("engagement_rate"),
         F.count(F.lit(1)).alias("posts"),
     )
 
@@ -57,7 +63,7 @@ def engagement_by_day(posts: DataFrame) -> DataFrame:
     rated = posts.select(F.col("created_at_Date").alias("day"), "category", engagement_rate().alias("rate")) \
         .where(F.col("rate").isNotNull())
     return rated.groupBy("day", "category").agg(F.count(F.lit(1)).alias("posts"),
-                                                (F.avg("rate") * 100).alias("mean_rate"))
+                                                _mean_rate_percent().alias("mean_rate"))
 
 
 def engagement_rate_percentiles(posts: DataFrame, accuracy: int = 10000) -> DataFrame:

@@ -64,7 +64,7 @@ def author_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
 AUTHOR_ENGAGEMENT_SQL = f"""
 SELECT category, screen_name,
        first(followers_count_author ORDER BY ingest_ts DESC, id_tweet DESC, followers_count_author DESC) AS followers,
-       100 * avg(rate) AS engagement_rate, count(*) AS posts
+       round(100 * avg(rate), 9) AS engagement_rate, count(*) AS posts
 FROM (SELECT *, {rate_sql()} AS rate FROM post_archive) WHERE rate IS NOT NULL
 GROUP BY category, screen_name
 """
@@ -76,7 +76,7 @@ def engagement_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ENGAGEMENT_BY_DAY_SQL = f"""
-SELECT created_at_Date AS day, category, count(*) AS posts, 100 * avg(rate) AS mean_rate
+SELECT created_at_Date AS day, category, count(*) AS posts, round(100 * avg(rate), 9) AS mean_rate
 FROM (SELECT *, {rate_sql()} AS rate FROM post_archive) WHERE rate IS NOT NULL
 GROUP BY created_at_Date, category
 """

@@ -40,12 +40,12 @@ def influencers_sql(source: str, shares: str = "retweet_count") -> str:
     return f"""
 SELECT r.category, r.screen_name,
        first(r.followers_count_author ORDER BY r.ingest_ts DESC, r.id_tweet DESC, r.followers_count_author DESC) AS followers,
-       100 * avg({rate_sql(shares)}) AS engagement_rate,
+       round(100 * avg({rate_sql(shares)}), 9) AS engagement_rate,
        count(*) AS posts
 FROM {source} r JOIN topic_config c ON r.category = c.category
 WHERE r.followers_count_author > c.min_followers
 GROUP BY r.category, r.screen_name, c.min_rate
-HAVING 100 * avg({rate_sql(shares)}) > c.min_rate
+HAVING round(100 * avg({rate_sql(shares)}), 9) > c.min_rate
 """
 
 
