@@ -129,8 +129,9 @@ def approx_vocabulary(words_df: DataFrame, by: list[str], rsd: float = 0.01) ->
 def frequent_words(words_df: DataFrame, by: list[str], share: float = 0.01) -> DataFrame:
     """Words that make up at least ``share`` of their group's word occurrences, with counts.
 
-    Counts are exact; group totals come from a separate tiny aggregation joined back, so no
-    group's words are gathered into one task.
+    Counts are exact. Group totals come from a separate aggregation with one row per group;
+    adaptive execution measures that stage and joins it back as a broadcast, so a group's
+    words are never gathered into one task.
     """
     counts = word_counts(words_df, by)
     totals = words_df.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
