@@ -9,6 +9,7 @@ from topicpulse.config import Topics
 from topicpulse.functions.text import extract_hashtags
 from topicpulse.operators import boards as bd
 from topicpulse.operators import words as w
+from topicpulse.operators.ranking import top_k
 from topicpulse.operators.windows import as_of_range, pane_start, sliding_sums
 from topicpulse.plans.sqlparts_text import HASHTAGS_CTE, TOKENS_CTE
 from topicpulse.sources.tables import Tables
@@ -86,3 +87,42 @@ panes AS (SELECT to_timestamp(floor(epoch(ingest_ts) / 10) * 10) AS pane, catego
 SELECT pane - to_seconds(j * 10) AS window_start, category, hashtag, sum(c)::BIGINT AS count
 FROM panes, range(0, 90) t(j) GROUP BY ALL
 """
+
+
+def trending_hashtags(spark: SparkSession, tables_dir: str, as_of: str = BOARDS_AS_OF) -> DataFrame:
+    """Per topic, the hashtags whose uses grew most in the 15 minutes before an instant.
+
+    Compares the window [as_of - 15 min, as_of) with the 15 minutes before it; hashtags used
+    in the newest window rank by growth, then by their newest count, then by name, for the
+    topic's ``top_hashtags`` places. One scan of 30 minutes of the archive (the time filter
+    reaches the Parquet scan) and one conditional aggregation.
+    """
+    t = Tables(spark, tables_dir)
+    topics = Topics.from_table(t.topic_config)
+    end = F.lit(as_of).cast("timestamp")
+    span = F.make_dt_interval(mins=F.lit(15))
+    recent = t.post_archive.where((F.col("ingest_ts") >= end - span - span) & (F.col("ingest_ts") < end))
+    tags = extract_hashtags(recent, ["category", "ingest_ts"])
+    newest = F.col("ingest_ts") >= end - span
+    counts = tags.groupBy("category", "hashtag").agg(
+        F.count(F.when(newest, F.lit(1))).alias("current"), F.count(F.when(~newest, F.lit(1))).alias("previous")) \
+        .where(F.col("current") > 0).withColumn("growth", F.col("current") - F.col("previous"))
+    return top_k(counts, ["category"], [F.desc("growth"), F.desc("current"), F.asc("hashtag")],
+                 topics.max_of("top_hashtags"), topics.per_topic("top_hashtags")) \
+        .select("category", "rank", "hashtag", "current", "previous", "growth")
+
+
+TRENDING_HASHTAGS_SQL = f"""
+WITH {HASHTAGS_CTE},
+c AS (SELECT category, hashtag,
+             count(*) FILTER (WHERE ingest_ts >= TIMESTAMPTZ '2019-09-20 19:45:00+00'
+                              AND ingest_ts < TIMESTAMPTZ '2019-09-20 20:00:00+00') AS current,
+             count(*) FILTER (WHERE ingest_ts >= TIMESTAMPTZ '2019-09-20 19:30:00+00'
+                              AND ingest_ts < TIMESTAMPTZ '2019-09-20 19:45:00+00') AS previous
+      FROM hashtags GROUP BY ALL),
+r AS (SELECT *, current - previous AS growth,
+             row_number() OVER (PARTITION BY category ORDER BY current - previous DESC, current DESC, hashtag) AS rank
+      FROM c WHERE current > 0)
+SELECT r.category, r.rank::INT AS rank, r.hashtag, r.current, r.previous, r.growth
+FROM r JOIN topic_config t USING (category) WHERE r.rank <= t.top_hashtags
+"""
