@@ -44,3 +44,16 @@ def test_fold_to_ascii(spark):
     df = spark.createDataFrame(cases, "a string, b string")
     for r in df.select(fold_to_ascii(F.col("a")).alias("got"), "b").collect():
         assert r["got"] == r["b"]
+
+
+def test_word_sets_without_inlined_stop_list(spark, monkeypatch):
+    from topicpulse.operators import words as w
+
+    posts = spark.createDataFrame([("Sport", "il gol e il gol"), ("Sport", "rete gol"), ("Sport", "il")],
+                                  "category string, text string")
+    stop = spark.createDataFrame([("il",), ("e",)], "word string")
+    inlined = sorted(r["words"] for r in w.distinct_word_arrays(posts, stop, ["category"]).collect())
+    monkeypatch.setattr(w, "STOP_WORDS_INLINE_ROWS", 1)
+    joined = sorted(r["words"] for r in w.distinct_word_arrays(posts, stop, ["category"]).collect())
+    assert inlined == [[], ["gol"], ["gol", "rete"]]
+    assert joined == [["gol"], ["gol", "rete"]]

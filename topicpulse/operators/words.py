@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from topicpulse.config import Topics
 from topicpulse.functions.text import tokenize, word_array
 from topicpulse.operators.ranking import bounded_broadcast, bounded_values, top_k
+from topicpulse.session import ensure_checkpoint_dir
 
 # Stop-word lists are small; beyond this many rows the anti-join shuffles instead.
 STOP_WORDS_BROADCAST_ROWS = 1_000_000
@@ -46,14 +47,23 @@ def rank_words(counts: DataFrame, by: list[str], k_max: int, k: Column | None =
 
 
 def distinct_word_arrays(posts: DataFrame, stop_words: DataFrame, keys: list[str]) -> DataFrame:
-    """Per post row, its sorted set of non-stop words (``words``)."""
+    """Per post row, its sorted set of non-stop words (``words``).
+
+    A stop list of checked small size is inlined as a literal array; a larger one is removed
+    with an anti-join on exploded words, regrouped per row (rows are pinned by a checkpoint
+    so that their ids stay stable); on that path rows left without words are absent.
+    """
     stop = bounded_values(stop_words.where(F.col("word").isNotNull()).distinct(), "word", STOP_WORDS_INLINE_ROWS)
-    if stop is None:
-        raise ValueError("stop-word list too large to inline")
     arr = F.array_distinct(word_array(F.col("text")))
-    if stop:
-        arr = F.array_except(arr, F.array(*[F.lit(w) for w in stop]))
-    return posts.select(*keys, F.array_sort(arr).alias("words"))
+    if stop is not None:
+        if stop:
+            arr = F.array_except(arr, F.array(*[F.lit(w) for w in stop]))
+        return posts.select(*keys, F.array_sort(arr).alias("words"))
+    ensure_checkpoint_dir(posts.sparkSession)
+    rows = posts.select(*keys, arr.alias("all_words")).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    kept = rows.select("row_id", *keys, F.explode("all_words").alias("word")) \
+        .join(stop_words.select("word"), "word", "left_anti")
+    return kept.groupBy("row_id", *keys).agg(F.array_sort(F.collect_list("word")).alias("words")).drop("row_id")
 
 
 def word_pairs(arrays: DataFrame, keys: list[str]) -> DataFrame:
