@@ -1,9 +1,8 @@
 """Decoding of topic messages into typed post rows, with rejects.
 
 A message is valid when its value is UTF-8 text holding a JSON object whose ``text`` is a
-JSON string. Each value is parsed once into a ``VARIANT``; every field is then read by
-name and kept only if its JSON type is the declared one (a follower count written as a
-string becomes null). Invalid messages are not errors: they carry a reason and go to a
+JSON string. Each value is parsed once; every field is read by name and kept only if its
+JSON type is the declared one (a follower count written as a string becomes null). Invalid messages are not errors: they carry a reason and go to a
 rejects output, so a stream never stops on bad input.
 """
 
@@ -19,24 +18,21 @@ MALFORMED = "malformed"
 NO_TEXT = "no_text"
 
 
-def _field(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
+def _parse_schema() -> T.StructType:
+    """The post fields as parsed: 64-bit counts and ids as longs (a JSON string or float there
+    parses as null), strings and entities as variants so that their JSON type can be checked."""
+    return T.StructType([T.StructField(f.name, f.dataType if isinstance(f.dataType, T.LongType) else T.VariantType())
+                         for f in POST.fields])
 
 
-def _strict(v: Column, path: str, dtype: T.DataType) -> Column:
-    """The field at ``path`` if its JSON type matches ``dtype``, else null."""
-    x = _field(v, path)
-    if isinstance(dtype, T.StringType):
-        return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
-    if isinstance(dtype, T.LongType):
-        return F.when(F.schema_of_variant(x) == "BIGINT", F.try_variant_get(x, "$", "bigint"))
-    raise TypeError(dtype)
+def _string(x: Column) -> Column:
+    """A variant's value if it is a JSON string, else null."""
+    return F.when(F.schema_of_variant(x) == "STRING", F.try_variant_get(x, "$", "string"))
 
 
-def _hashtag_entities(v: Column) -> Column:
-    ent = _field(v, "$.entities")
+def _hashtag_entities(ent: Column) -> Column:
     tags = F.try_variant_get(ent, "$.hashtags", "array<variant>")
-    entries = F.transform(tags, lambda h: F.struct(_strict(h, "$.text", T.StringType()).alias("text")))
+    entries = F.transform(tags, lambda h: F.struct(_string(F.try_variant_get(h, "$.text", "variant")).alias("text")))
     return F.when(F.schema_of_variant(ent).startswith("OBJECT"), F.struct(entries.alias("hashtags")))
 
 
@@ -48,25 +44,28 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Messages with their typed post fields and a ``reason`` (null when the message is valid).
 
     Keeps the message's own columns (``topic``, ``timestamp``...) and adds ``value_text``,
-    the value as text with invalid UTF-8 bytes replaced by U+FFFD.
+    the value as text with invalid UTF-8 bytes replaced by U+FFFD. Each value is parsed once
+    by ``from_json``; ``json_object_keys`` tells a JSON object from anything else.
     """
     raw = F.col(value_col).cast("string")
-    v = F.try_parse_json(raw)
-    is_object = F.coalesce(v.isNotNull() & F.regexp_like(raw, F.lit(r"^\s*\{")) & F.is_valid_utf8(raw), F.lit(False))
-    text_ok = F.coalesce(F.schema_of_variant(_field(v, "$.text")) == "STRING", F.lit(False))
+    is_object = F.coalesce(F.is_valid_utf8(raw) & F.json_object_keys(raw).isNotNull(), F.lit(False))
+    keep = [c for c in messages.columns if c not in POST_COLUMNS]
+    staged = messages.select(*keep, raw.alias("_raw"), is_object.alias("_object")) \
+        .select(*keep, "_raw", "_object", F.when(F.col("_object"), F.from_json("_raw", _parse_schema())).alias("_j"))
     fields = []
     for f in POST.fields:
+        x = F.col(f"_j.{f.name}")
         if f.name == "entities":
-            fields.append(_hashtag_entities(F.col("_v")).alias(f.name))
+            fields.append(_hashtag_entities(x).alias(f.name))
         elif f.name == "ingest_ts":
-            fields.append(parse_iso_instant(_strict(F.col("_v"), "$.ingest_ts", T.StringType())).alias(f.name))
+            fields.append(parse_iso_instant(_string(x)).alias(f.name))
+        elif isinstance(f.dataType, T.LongType):
+            fields.append(x.alias(f.name))
         else:
-            fields.append(_strict(F.col("_v"), f"$.{f.name}", f.dataType).alias(f.name))
-    keep = [c for c in messages.columns if c not in POST_COLUMNS]
-    staged = messages.select(*keep, F.when(is_object, v).alias("_v"),
-                             F.when(~is_object, F.lit(MALFORMED)).when(~text_ok, F.lit(NO_TEXT)).alias("reason"),
-                             F.make_valid_utf8(raw).alias("value_text"))
-    return staged.select(*keep, "value_text", "reason", *fields)
+            fields.append(_string(x).alias(f.name))
+    text_ok = F.coalesce(F.schema_of_variant(F.col("_j.text")) == "STRING", F.lit(False))
+    reason = F.when(~F.col("_object"), F.lit(MALFORMED)).when(~text_ok, F.lit(NO_TEXT))
+    return staged.select(*keep, F.make_valid_utf8(F.col("_raw")).alias("value_text"), reason.alias("reason"), *fields)
 
 
 def valid_posts(decoded: DataFrame, extra: list[str] | None = None) -> DataFrame:
