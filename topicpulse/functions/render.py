@@ -1,22 +1,5 @@
-"""Rendering of results as JSON documents for publication."""
-
-from __future__ import annotations
-
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+"""Rendering options for results published as JSON documents."""
 
 # Timestamps in documents: ISO-8601 UTC with microseconds.
 ISO_MICROS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 JSON_OPTIONS = {"timestampFormat": ISO_MICROS, "timeZone": "UTC"}
-
-
-def row_json(df: DataFrame, columns: list[str] | None = None) -> Column:
-    """The row as one JSON object; null fields are omitted."""
-    cols = columns or df.columns
-    return F.to_json(F.struct(*cols), JSON_OPTIONS)
-
-
-def ordered_list(entries: Column, order_field: str) -> Column:
-    """Sort an array of structs by one field and drop that field from each entry."""
-    return F.array_sort(entries, lambda a, b: F.when(a[order_field] < b[order_field], -1)
-                        .when(a[order_field] > b[order_field], 1).otherwise(0))
