@@ -131,3 +131,14 @@ def test_event_time_minutes_cover_messages(spark, tables):
                                                     F.col("category").isin("Sport", "Fashion", "Musica", "Fitness"))
     assert sum(total) == posts.count()
     assert got.select("window_end").distinct().count() == got.count()
+
+
+def test_keyword_precision_counts_routed_posts(spark, tables):
+    from topicpulse.plans import feed
+
+    got = {(r["category"], r["keyword"]): r for r in discovery.keyword_precision(spark, tables).collect()}
+    hits = {(r["category"], r["keyword"]): r["posts"] for r in feed.keyword_hits(spark, tables).collect()}
+    assert {k for k, n in hits.items() if n > 0} == set(got)
+    for key, r in got.items():
+        assert r["posts"] == hits[key] and 0 <= r["agreeing"] <= r["posts"]
+        assert abs(r["precision"] - r["agreeing"] / r["posts"]) < 1e-12
