@@ -184,8 +184,8 @@ def hourly_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hourly_post_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored minute post counts of one day summed into hours, per topic."""
-    return hourly_posts(spark, tables_dir)
+    """Stored minute post counts of one day summed into hours, per topic, in hour order."""
+    return hourly_posts(spark, tables_dir).orderBy("hour")
 
 
 HOURLY_POST_ROLLUP_SQL = f"""
@@ -195,8 +195,8 @@ FROM minute_posts WHERE "time" = '16/09/2019' GROUP BY 1
 
 
 def hourly_hashtag_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stored minute hashtag counts of all days summed into hours of the day, per topic."""
-    return hourly_hashtags(spark, tables_dir)
+    """Stored minute hashtag counts of all days summed into hours of the day, per topic, in hour order."""
+    return hourly_hashtags(spark, tables_dir).orderBy("hour")
 
 
 HOURLY_HASHTAG_ROLLUP_SQL = f"""
