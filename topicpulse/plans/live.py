@@ -127,7 +127,13 @@ def _run_minutes(spark, tables_dir, ts: str):
     closed = closed.select("window_end", "label_day", "label_time",
                            *[F.col(t).alias(f"posts_{t}") for t in mv.VECTOR_TOPICS],
                            *[f"hashtags_{t}" for t in mv.VECTOR_TOPICS])
-    tail = mv.open_minutes(_message_posts(spark, tables_dir, stream=False), ts, final_watermark(q))
+    watermark = final_watermark(q)
+    src = read_table(spark, tables_dir, "topic_messages")
+    if watermark and ts == "timestamp":
+        # Minutes still open end after the watermark, so their messages arrived after it less a minute;
+        # the filter reaches the Parquet scan and only those messages are decoded again.
+        src = src.where(F.col("timestamp") >= F.lit(watermark).cast("timestamp") - F.make_dt_interval(mins=F.lit(1)))
+    tail = mv.open_minutes(valid_posts(decode_messages(src), ["topic", "timestamp"]), ts, watermark)
     return closed.unionByName(tail)
 
 
