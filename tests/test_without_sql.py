@@ -142,3 +142,14 @@ def test_keyword_precision_counts_routed_posts(spark, tables):
     for key, r in got.items():
         assert r["posts"] == hits[key] and 0 <= r["agreeing"] <= r["posts"]
         assert abs(r["precision"] - r["agreeing"] / r["posts"]) < 1e-12
+
+
+def test_archive_refresh_on_its_own_output_changes_nothing(spark, data_root):
+    import tempfile
+
+    odd = Tables(spark, os.path.join(data_root, "odd"))
+    root = tempfile.mkdtemp(prefix="refresh-")
+    first = interactions.write_refreshed_archive(odd.post_archive, odd.interaction_stats, f"{root}/v1")
+    second = interactions.write_refreshed_archive(first, odd.interaction_stats, f"{root}/v2")
+    assert first.count() == odd.post_archive.count()
+    assert sorted(map(repr, second.collect())) == sorted(map(repr, first.collect()))
