@@ -138,3 +138,18 @@ def test_dedup_emits_each_key_once(spark):
     assert [(r["id_tweet"], r["copies"]) for r in rest.collect()] == [(3, 1)]
     full = dd.fold_sessions(sessions.select(*dd.KEYS, "first_timestamp", "copies").unionByName(rest))
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_event_time_minutes_drop_rows_later_than_the_allowance(spark):
+    root = tempfile.mkdtemp(prefix="late-")
+    land(spark, f"{root}/src", [
+        [message("Sport", utc(2019, 9, 16, 10, 0, 5), 1), message("Sport", utc(2019, 9, 16, 10, 2, 0), 2)],
+        [message("Sport", utc(2019, 9, 16, 10, 3, 0), 5)],
+        [message("Sport", utc(2019, 9, 16, 10, 0, 30), 3), message("Sport", utc(2019, 9, 16, 10, 5, 0), 4)],
+    ])
+    posts = valid_posts(decode_messages(messages_stream(spark, f"{root}/src")), ["timestamp"])
+    await_all([mv.start_minute_volume(posts, f"{root}/out", f"{root}/ck", CATCH_UP, ts="ingest_ts")])
+    rows = [(r["label_time"], r["Sport"]) for r in mv.read_minutes(spark, f"{root}/out", mv.POSTS_TABLE).collect()]
+    # The minute ending 12:01 local is emitted once the watermark passes it; the post ingested at
+    # 10:00:30 UTC arrives after that, beyond the 30-second allowance, and is dropped.
+    assert sorted(rows) == [("12:01", 1), ("12:03", 1), ("12:04", 1)]
