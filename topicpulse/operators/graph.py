@@ -2,9 +2,9 @@
 
 A post's hashtag set joins those of all its archived rows (a post may sit under several
 topics). Pairs are formed within each post's set, which is bounded by one post's tags.
-Communities are connected components found by iterative minimum-label propagation on
-DataFrames; lineage is cut with ``checkpoint()`` into the shared checkpoint folder so
-each round survives lost executors without recomputing earlier rounds.
+Communities are connected components found by rewiring links towards each group's smallest
+member; lineage is cut with ``checkpoint()`` into the shared checkpoint folder so each pass
+survives lost executors without recomputing earlier ones.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from topicpulse.functions.text import extract_hashtags
 from topicpulse.session import ensure_checkpoint_dir
 
 MIN_SHARED_POSTS = 3
-MAX_ITERATIONS = 200
 
 
 def post_hashtag_sets(posts: DataFrame) -> DataFrame:
@@ -34,23 +33,27 @@ def cooccurrence_links(sets: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> Da
         .agg(F.count(F.lit(1)).alias("posts")).where(F.col("posts") >= min_posts)
 
 
-def connected_components(links: DataFrame, max_iterations: int = MAX_ITERATIONS) -> DataFrame:
-    """(node, component): each node labelled with the smallest node reachable from it."""
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = links.select(F.col("a").alias("src"), F.col("b").alias("dst")) \
-        .unionByName(links.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct() \
-        .select("node", F.col("node").alias("component")).checkpoint()
-    for _ in range(max_iterations):
-        offers = edges.join(labels, edges.src == labels.node).select(F.col("dst").alias("node"), "component")
-        updated = labels.unionByName(offers).groupBy("node").agg(F.min("component").alias("component")).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("component", "before"), "node") \
-            .where(F.col("component") != F.col("before")).limit(1).count()
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_iterations} iterations")
+def connected_components(links: DataFrame) -> DataFrame:
+    """(node, component): each node of the links (a, b) labelled with the smallest node reachable from it.
+
+    Two steps alternate until nothing changes: every node's larger neighbours are linked to its
+    smallest one, then its smaller neighbours are. Each pass shortens the longest path by a
+    factor, so a chain of n nodes takes about log n passes. A link of a node to itself names a node
+    that has no other.
+    """
+    ensure_checkpoint_dir(links.sparkSession)
+    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().checkpoint()
+    edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
+    before = None
+    while (now := edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        both = edges.union(edges.select("v", "u"))
+        lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
+        lowest = large.groupBy("u").agg(F.min("v").alias("low"))
+        small = large.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = small.union(lowest).distinct().checkpoint()
+    return nodes.join(edges, nodes.node == edges.u, "left").select("node", F.coalesce("v", "node").alias("component"))
 
 
 def hashtag_components(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFrame:
