@@ -6,9 +6,13 @@ doc_id, or further up in the same one. Every byte that a repeat covers is remove
 No task can sort the suffixes of a whole corpus, so equal strings must first meet. Every string has
 an *anchor*, the first run of ``ANCHOR`` bytes in it with the least hash; equal strings have equal
 anchors. Neighbouring strings mostly share theirs, so a text falls into short stretches with an
-anchor each, and equal strings always lie in different stretches. Stretches whose anchor occurs only once in the corpus can't hold a repeat. The others
-are brought together by anchor, equal ones are made one, and each task builds the suffix array of
-its stretches. There equal strings are neighbours with a common prefix of the full length.
+anchor each, and equal strings always lie in different stretches.
+
+The places and digests of all stretches are sorted by anchor first. Where equal stretches meet, all
+but the earliest are repeats as a whole. A stretch that is the only one with its anchor can't hold
+one. The rest, each different stretch once, are cut out of the texts and brought together by anchor,
+and each task builds the suffix array of its own. There equal strings are neighbours with a common
+prefix of the full length.
 """
 
 from __future__ import annotations
@@ -20,23 +24,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicpulse.llm.arrays import prefix_hashes, ranges, schema_with, slices, span_hashes
+from topicpulse.llm.arrays import mix, prefix_hashes, ranges, schema_with, slices, span_hashes
 from topicpulse.llm.suffixes import END, common_prefixes, packed, suffix_array
-from topicpulse.session import ensure_checkpoint_dir, new_run_dir
+from topicpulse.session import new_run_dir
 
 LENGTH = 100
 ANCHOR = 28
 SORTED_BYTES = 4_000_000  # in one suffix array; stretches with one anchor are never divided
-PARTS = 64
 PLACE_BITS = np.uint64((1 << 31) - 1)
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, first place, number of places): the places in a row where strings with one anchor start."""
+def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor hash, digest, first place, number of places): the places in a row where strings with one anchor start."""
     if len(data) < LENGTH:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    places = np.arange(len(data) - ANCHOR + 1)
-    hashes = span_hashes(prefix_hashes(data), places, places + ANCHOR)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    places, sums = np.arange(len(data) - ANCHOR + 1), prefix_hashes(data)
+    hashes = span_hashes(sums, places, places + ANCHOR)
     least, width, window = (hashes & ~PLACE_BITS) | places.astype(np.uint64), 1, LENGTH - ANCHOR + 1
     while width < window:  # the least of each window, the first one if there are several
         step = min(width, window - width)
@@ -49,34 +52,36 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     new[1:] = anchors[1:] != anchors[:-1]
     new[(np.cumsum(room) - room)[room > 0]] = True
     first = np.flatnonzero(new)
-    return hashes[anchors[first]], starts[first], np.diff(np.append(first, len(starts)))
+    counts, starts = np.diff(np.append(first, len(starts))), starts[first]
+    return hashes[anchors[first]], span_hashes(sums, starts, starts + counts + LENGTH - 1), starts, counts
 
 
-def anchored(docs: DataFrame) -> DataFrame:
-    """(anchor, part, known, doc_id, start, n) of every stretch.
+def anchored(texts: DataFrame) -> DataFrame:
+    """(anchor, content, doc_id, start, n, later) of every stretch; content is the digest of its bytes.
 
-    If an anchor occurs again in a slice of the texts, its stretches there are known to repeat; only the
-    first has part 0, the others are spread over further parts.
+    Where a slice of the texts holds equal stretches, all but the earliest are marked as ``later`` at
+    once and get an anchor of their own, so copies don't gather in one task.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            doc_ids = batch.column("doc_id").to_numpy()
             for row, data, offsets in slices(batch.column("text")):
-                anchors, starts, counts = stretches(data, offsets)
+                anchors, contents, starts, counts = stretches(data, offsets)
                 owner = np.searchsorted(offsets, starts, "right") - 1
-                _, first, which, times = np.unique(anchors, return_index=True, return_inverse=True, return_counts=True)
-                part = np.arange(len(anchors)) % PARTS + 1
-                part[first] = 0
-                own = batch.column("doc_id").slice(row, len(offsets) - 1).take(pa.array(owner))
+                own, starts = doc_ids[row + owner], starts - offsets[owner]
+                order = np.lexsort((starts, own, contents))
+                later = np.zeros(len(order), bool)
+                later[order[1:]] = contents[order[1:]] == contents[order[:-1]]
+                anchors = np.where(later, mix(contents + np.arange(len(order), dtype=np.uint64)), anchors)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(anchors.view(np.int64)), pa.array(part, pa.int32()), pa.array(times[which] > 1), own,
-                     pa.array(starts - offsets[owner], pa.int32()), pa.array(counts, pa.int32())],
-                    ["anchor", "part", "known", "doc_id", "start", "n"])
+                    [pa.array(anchors.view(np.int64)), pa.array(contents.view(np.int64)), pa.array(own), pa.array(starts, pa.int32()),
+                     pa.array(counts, pa.int32()), pa.array(later)], ["anchor", "content", "doc_id", "start", "n", "later"])
 
-    return docs.mapInArrow(run, "anchor long, part int, known boolean, doc_id long, start int, n int")
+    return texts.mapInArrow(run, "anchor long, content long, doc_id long, start int, n int, later boolean")
 
 
 def cut_out(texts: DataFrame) -> DataFrame:
-    """(anchor, doc_id, start, n, bytes): the text of the stretches listed with each document."""
+    """(anchor, doc_id, start, bytes): the text of the stretches listed with each document."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
@@ -85,10 +90,10 @@ def cut_out(texts: DataFrame) -> DataFrame:
                 start, n = (found.field(k).to_numpy() for k in ("start", "n"))
                 parts = [data[a:b] for a, b in zip(start.tolist(), (start + n + LENGTH - 1).tolist())]
                 doc = pa.array(np.full(len(parts), batch.column("doc_id")[row].as_py()))
-                yield pa.RecordBatch.from_arrays([found.field("anchor"), doc, found.field("start"), found.field("n"), pa.array(parts, pa.binary())],
-                                                 ["anchor", "doc_id", "start", "n", "bytes"])
+                yield pa.RecordBatch.from_arrays([found.field("anchor"), doc, found.field("start"), pa.array(parts, pa.binary())],
+                                                 ["anchor", "doc_id", "start", "bytes"])
 
-    return texts.mapInArrow(run, "anchor long, doc_id long, start int, n int, bytes binary")
+    return texts.mapInArrow(run, "anchor long, doc_id long, start int, bytes binary")
 
 
 def later_strings(texts: list[bytes], doc_ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,12 +125,9 @@ def later_strings(texts: list[bytes], doc_ids: np.ndarray, starts: np.ndarray) -
 
 
 def repeated_starts(firsts: DataFrame) -> DataFrame:
-    """(doc_id, first, last): places where repeats start, among different stretches with their first occurrences."""
+    """(doc_id, first, last): places where repeats start, among stretches of text, all of them different."""
     def search(held: list[pa.RecordBatch]) -> pa.RecordBatch:
         rows = pa.Table.from_batches(held)
-        anchors = rows.column("anchor").to_numpy()
-        edge = np.concatenate([[True], anchors[1:] != anchors[:-1], [True]])
-        rows = rows.filter(pa.array(~(edge[:-1] & edge[1:])))  # a stretch alone with its anchor has nothing to be compared with
         doc_ids, starts = rows.column("doc_id").to_numpy(), rows.column("start").to_numpy().astype(np.int64)
         text, first, last = later_strings(rows.column("bytes").to_pylist(), doc_ids, starts)
         return pa.RecordBatch.from_arrays([pa.array(doc_ids[text]), pa.array(starts[text] + first), pa.array(starts[text] + last)],
@@ -153,27 +155,23 @@ def repeated_starts(firsts: DataFrame) -> DataFrame:
         if held:
             yield search(held)
 
-    return firsts.select("anchor", "doc_id", "start", "bytes").repartition("anchor").sortWithinPartitions("anchor") \
+    return firsts.repartition("anchor").sortWithinPartitions("anchor") \
         .mapInArrow(run, "doc_id long, first long, last long")
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
+def repeated_runs(texts: DataFrame) -> DataFrame:
     """(doc_id, first, last): runs of places where a string starts that also starts earlier; runs may overlap."""
-    spark = docs.sparkSession
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    several = anchored(texts).withColumn("count", F.count(F.lit(1)).over(Window.partitionBy("anchor", "part"))) \
-        .where("known or count > 1").groupBy("doc_id") \
-        .agg(F.collect_list(F.struct("anchor", "start", "n")).alias("found"))  # of one document
+    spark = texts.sparkSession
+    equal, met = Window.partitionBy("anchor", "content").orderBy("doc_id", "start"), Window.partitionBy("anchor")
     folder = new_run_dir(spark, "repeats")
-    cut_out(texts.join(several, "doc_id")).withColumn("content", F.xxhash64("bytes")) \
-        .write.option("compression", "zstd").parquet(folder)
+    anchored(texts).repartition("anchor").withColumn("later", F.col("later") | (F.row_number().over(equal) > 1)) \
+        .withColumn("different", F.count_if(~F.col("later")).over(met)).where("later or different > 1") \
+        .select("anchor", "doc_id", "start", "n", "later").write.option("compression", "zstd").parquet(folder)
     found = spark.read.parquet(folder)
-    same = ["anchor", "content", "n"]
-    earliest = found.groupBy(*same).agg(F.min(F.struct("doc_id", "start", "bytes")).alias("one")).select("anchor", "one.*")
-    firsts = found.groupBy(*same).agg(F.min(F.struct("doc_id", "start")).alias("one"), F.count(F.lit(1)).alias("copies")) \
-        .where("copies > 1").drop("copies").checkpoint()
-    copies = found.select(*same, "doc_id", "start").join(firsts, same).where("struct(doc_id, start) <> one")
-    return repeated_starts(earliest).union(copies.select("doc_id", F.col("start").cast("long"), (F.col("start") + F.col("n") - 1).cast("long")))
+    open_ = found.where("not later").groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "n")).alias("found"))  # of one document
+    start = F.col("start").cast("long")
+    return repeated_starts(cut_out(texts.join(open_, "doc_id"))) \
+        .union(found.where("later").select("doc_id", start.alias("first"), (start + F.col("n") - 1).alias("last")))
 
 
 def remove_repeats(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
@@ -202,10 +200,11 @@ def remove_repeats(docs: DataFrame, whole_rows: bool = False) -> DataFrame:
                     [*map(part.column, names), *(pa.array(x, t) for x, t in zip(zip(*out), [pa.int64()] * 3 + [pa.binary()]))],
                     [*names, "n_bytes", "n_removed", "n_spans", "kept"])
 
-    ensure_checkpoint_dir(docs.sparkSession)
-    runs = repeated_runs(docs).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))  # of one document
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
                        *([F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document")] if whole_rows else []))
     names = ["doc_id", *(["document"] if whole_rows else [])]
-    return rows.join(runs, "doc_id", "left").mapInArrow(
+    known = rows.where("doc_id is not null")
+    runs = repeated_runs(known.select("doc_id", "text")).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("runs"))  # of one document
+    nothing = F.lit(None).cast("array<struct<first:long,last:long>>").alias("runs")
+    return known.join(runs, "doc_id", "left").union(rows.where("doc_id is null").select("*", nothing)).mapInArrow(
         run, schema_with(rows.select(*names), n_bytes="long", n_removed="long", n_spans="long", kept="binary"))
