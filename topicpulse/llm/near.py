@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicpulse.llm.arrays import mix, prefix_hashes, ranges, slices, span_hashes, words
@@ -24,6 +24,8 @@ SHINGLE = 4  # words
 PERCENT = 80
 PLACES = 83  # a prime, so that every step through the places is an order of all
 BANDS, ROWS = 20, 4
+DRAWN = 3  # members of a bucket that all its others are compared with
+FEW = 3  # remaining pairs for each place in a bucket that are compared at once
 
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
@@ -133,36 +135,46 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     space) is linked with nothing, as is a row without a doc_id. Rows that repeat a doc_id are one
     document to the links. Columns besides doc_id and text are ignored.
 
-    Equal sets are one member of the search. In a bucket of texts that share a band, every member
-    is compared with three others first: the smallest, the largest and one drawn by hash. These
-    join most near copies. Only members that still lie in different groups are then paired, so a
-    large group of near copies costs a few comparisons for each member, yet no link is lost.
+    Equal sets are one member of the search. In a bucket of texts that share a band, each member is
+    compared with the one that shares most bands with others, which is the least changed of many near
+    copies, and with two drawn by hash; then linked groups are joined. This goes on while it joins many
+    and many pairs between groups remain. Those that are left are then compared one by one, so a group of
+    near copies costs a few comparisons for each member, yet no link is lost. Only texts that resemble a
+    large group without belonging to it are compared with all of it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     sketches = sketch_texts(docs).checkpoint()
-    digest = ["n_shingles", "set_low", "set_high"]
+    digest, bucket = ["n_shingles", "set_low", "set_high"], ["band", "hash"]
     members = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*digest) \
         .agg(F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands")).checkpoint()
     banded = members.select("doc", "n_shingles", F.posexplode("bands").alias("band", "hash"))
-    buckets = banded.groupBy("band", "hash").agg(
-        F.min("doc").alias("low"), F.max("doc").alias("high"), F.min_by("doc", F.xxhash64("doc")).alias("drawn")).where("low < high")
-    found = banded.join(buckets, ["band", "hash"]).checkpoint()
+    shared = banded.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    found = banded.join(shared, bucket).withColumn("weight", F.sum("size").over(Window.partitionBy("doc"))).drop("size").checkpoint()
     sets = full_sets(docs.join(found.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")).checkpoint()
-    hubs = [found.select(F.least(hub, "doc").alias("a"), F.greatest(hub, "doc").alias("b")) for hub in ("low", "high", "drawn")]
-    groups = group_links(similar_pairs(hubs[0].union(hubs[1]).union(hubs[2]), sets, percent)).checkpoint()
-
-    label = groups.select(F.col("node").alias("doc"), "component")
-    placed = found.join(label, "doc", "left").withColumn("component", F.coalesce("component", "doc")).checkpoint()
-    mixed = placed.groupBy("band", "hash").agg(F.min("component").alias("first"), F.max("component").alias("last"),
-                                               F.mode("component").alias("main")).where("first < last").drop("first", "last")
-    open_ = placed.where("doc not in (low, high, drawn)").join(mixed, ["band", "hash"]) \
-        .select("band", "hash", "doc", "n_shingles", "component", "main").checkpoint()
+    placed, groups, left, draw = found.withColumn("component", F.col("doc")), None, None, 0
+    while True:
+        member = F.struct("doc", "component")
+        drawn = F.array(F.max_by(member, F.struct("weight", F.xxhash64("doc", F.lit(draw)))),
+                        *(F.min_by(member, F.xxhash64("doc", F.lit(draw + i))) for i in range(1, DRAWN)))
+        hubs = placed.groupBy(*bucket).agg(drawn.alias("hubs"), F.min("component").alias("first"), F.max("component").alias("last")) \
+            .where("first < last").select(*bucket, "hubs")
+        pairs = placed.join(hubs, bucket).select("doc", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
+        links = similar_pairs(pairs.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")), sets, percent)
+        groups = group_links(links if groups is None else links.union(groups)).checkpoint()
+        placed = found.join(groups.select(F.col("node").alias("doc"), "component"), "doc", "left") \
+            .withColumn("component", F.coalesce("component", "doc")).checkpoint()
+        mixed = placed.groupBy(*bucket, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*bucket) \
+            .agg(F.sum("n").alias("all"), F.max("n").alias("largest"), F.max_by("component", "n").alias("main")).where("largest < all").checkpoint()
+        before, left = left, mixed.agg(F.sum(F.expr("(all - largest) * all"))).first()[0] or 0
+        draw += DRAWN
+        if left <= FEW * found.count() or (before and left > 0.8 * before):
+            break
+    open_ = placed.join(mixed, bucket).select(*bucket, "doc", "n_shingles", "component", "main").checkpoint()
     x, y = open_.where("component <> main").alias("x"), open_.alias("y")
-    rest = x.join(y, ["band", "hash"]).where("x.component <> y.component") \
+    rest = x.join(y, bucket).where("x.component <> y.component") \
         .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)") \
         .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
-    links = similar_pairs(rest, sets, percent).union(groups.select("node", "component"))
-    label = group_links(links).select(F.col("node").alias("doc"), "component")
+    label = group_links(similar_pairs(rest, sets, percent).union(groups)).select(F.col("node").alias("doc"), "component")
     placed = members.drop("bands").join(label, "doc", "left").select(*digest, F.coalesce("component", "doc").alias("component")).checkpoint()
     return sketches.drop("bands").join(placed, digest, "left") \
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))) \

@@ -25,6 +25,7 @@ from topicpulse.llm.samples import SAMPLE_ROWS, labelled_sample
 WORD_BUCKETS = 1 << 16
 FACTORS = 8
 EPOCHS = 12
+LEAST_STEPS = 400  # small samples are gone through more often
 BATCH = 256
 RATE = 0.02
 PENALTY = 1e-4
@@ -117,9 +118,9 @@ def train(buckets: np.ndarray, counts: np.ndarray, measured: np.ndarray, labels:
                   measured.mean(0), measured.std(0) + 1e-3)
     begins = np.cumsum(counts) - counts
     past_weights, past_factors, past_bias = np.full(size, 1e-6), np.full((size, FACTORS), 1e-6), 1e-6
-    for _ in range(EPOCHS):
-        order = random.permutation(len(labels))
-        for part in np.array_split(order, max(1, len(order) // BATCH)):
+    batches = max(1, len(labels) // BATCH)
+    for _ in range(max(EPOCHS, LEAST_STEPS // batches)):
+        for part in np.array_split(random.permutation(len(labels)), batches):
             own = counts[part]
             words_ = buckets[ranges(begins[part], own)]
             score, vectors, z = raw_scores(model, words_, own, measured[part])
