@@ -40,7 +40,7 @@ def test_tco_prefix_is_literal(spark):
 
 def test_fold_to_ascii(spark):
     cases = [("caffè più città", "caffe piu citta"), ("Straße Æon œuvre…", "Strasse AEon oeuvre..."),
-             ("ÀÉÎÕÜ çñ ø Ł", "AEIOU cn o L"), ("emoji ⚽ stays", "emoji ⚽ stays"), ("caffe\u0300", "caffe\u0300")]
+             ("ÀÉÎÕÜ çñ ø Ł", "AEIOU cn o L"), ("emoji ⚽ stays", "emoji ⚽ stays"), ("caffe\u0300", "caffe"), ("ok \u2764\ufe0f", "ok \u2764\ufe0f")]
     df = spark.createDataFrame(cases, "a string, b string")
     for r in df.select(fold_to_ascii(F.col("a")).alias("got"), "b").collect():
         assert r["got"] == r["b"]

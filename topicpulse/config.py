@@ -20,9 +20,6 @@ LOCAL_OFFSET = "+02:00"
 # Slot order of four-topic vectors in the stored minute documents.
 VECTOR_TOPICS = ("Sport", "Fashion", "Musica", "Fitness")
 
-# The topic configuration is a handful of rows; refuse anything that is not.
-MAX_TOPICS = 1000
-
 
 @dataclass(frozen=True)
 class Topic:
@@ -42,9 +39,7 @@ class Topics:
 
     @classmethod
     def from_table(cls, config: DataFrame) -> "Topics":
-        rows = config.limit(MAX_TOPICS + 1).collect()
-        if len(rows) > MAX_TOPICS:
-            raise ValueError(f"topic_config holds more than {MAX_TOPICS} rows")
+        rows = config.collect()  # written by people: a row for each topic
         items = sorted(
             (Topic(r["category"], int(r["position"]), tuple(k.lower() for k in (r["keywords"] or []) if k),
                    int(r["min_followers"]), float(r["min_rate"]), int(r["top_words"]),

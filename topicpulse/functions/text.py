@@ -44,10 +44,13 @@ def latin_fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+COMBINED_MARKS = r"(?<=[A-Za-z])[\u0300-\u036F]+"
+
+
 def fold_to_ascii(col: Column) -> Column:
-    """Strip diacritics from Latin letters; every other character stays as it is."""
+    """Strip diacritics from Latin letters, whether part of the letter's character or combined with it."""
     src, dst = latin_fold_table()
-    out = F.translate(col, src, dst)
+    out = F.regexp_replace(F.translate(col, src, dst), COMBINED_MARKS, "")
     for ch, rep in MULTI_CHAR_FOLDS.items():
         out = F.replace(out, F.lit(ch), F.lit(rep))
     return out
@@ -110,4 +113,4 @@ def extract_hashtags(posts: DataFrame, keys: list[str], entities_col: str = "ent
 
 def hashtag_count(entities_col: str = "entities") -> Column:
     """Number of hashtag entries of a post (repeats included), 0 when absent."""
-    return F.coalesce(F.size(F.col(f"{entities_col}.hashtags")), F.lit(0)).cast("long")
+    return F.coalesce(F.array_size(F.col(f"{entities_col}.hashtags")), F.lit(0)).cast("long")

@@ -118,23 +118,15 @@ def live_board_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _run_minutes(spark, tables_dir, ts: str):
     run = RunFolders.fresh(spark, f"minute_volume_{ts}")
-    q = mv.start_minute_volume(_message_posts(spark, tables_dir, stream=True), run.out("minutes"),
-                               run.checkpoint("minutes"), CATCH_UP, ts=ts)
+    posts = _message_posts(spark, tables_dir, stream=True)
+    if ts == "timestamp":
+        await_all([mv.start_arrival_volume(posts, run.out("minutes"), run.checkpoint("minutes"), CATCH_UP)])
+        return mv.read_vectors(spark, run.out("minutes"))
+    q = mv.start_minute_volume(posts, run.out("minutes"), run.checkpoint("minutes"), CATCH_UP, ts=ts)
     await_all([q])
-    closed = spark.read.parquet(f"{run.out('minutes')}/{mv.POSTS_TABLE}").drop("batch_id") \
-        .join(spark.read.parquet(f"{run.out('minutes')}/{mv.HASHTAGS_TABLE}").drop("batch_id")
-              .select("window_end", *[F.col(t).alias(f"hashtags_{t}") for t in mv.VECTOR_TOPICS]), "window_end")
-    closed = closed.select("window_end", "label_day", "label_time",
-                           *[F.col(t).alias(f"posts_{t}") for t in mv.VECTOR_TOPICS],
-                           *[f"hashtags_{t}" for t in mv.VECTOR_TOPICS])
-    watermark = final_watermark(q)
     src = read_table(spark, tables_dir, "topic_messages")
-    if watermark and ts == "timestamp":
-        # Minutes still open end after the watermark, so their messages arrived after it less a minute;
-        # the filter reaches the Parquet scan and only those messages are decoded again.
-        src = src.where(F.col("timestamp") >= F.lit(watermark).cast("timestamp") - F.make_dt_interval(mins=F.lit(1)))
-    tail = mv.open_minutes(valid_posts(decode_messages(src), ["topic", "timestamp"]), ts, watermark)
-    return closed.unionByName(tail)
+    tail = mv.open_minutes(valid_posts(decode_messages(src), ["topic", "timestamp"]), ts, final_watermark(q))
+    return mv.read_vectors(spark, run.out("minutes")).unionByName(tail)
 
 
 def minute_post_volume(spark: SparkSession, tables_dir: str) -> DataFrame:

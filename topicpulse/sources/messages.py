@@ -45,10 +45,13 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
 
     Keeps the message's own columns (``topic``, ``timestamp``...) and adds ``value_text``,
     the value as text with invalid UTF-8 bytes replaced by U+FFFD. Each value is parsed once
-    by ``from_json``; ``json_object_keys`` tells a JSON object from anything else.
+    by ``from_json``. A value counts as an object only if, put in brackets, it is a JSON list of one
+    object: so text behind it, a second value or single quotes make it malformed.
     """
     raw = F.col(value_col).cast("string")
-    is_object = F.coalesce(F.is_valid_utf8(raw) & F.json_object_keys(raw).isNotNull(), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
+    is_object = F.coalesce(F.is_valid_utf8(raw) & (F.array_size(listed) == 1)
+                           & F.schema_of_variant(F.get(listed, F.lit(0))).startswith("OBJECT"), F.lit(False))
     keep = [c for c in messages.columns if c not in POST_COLUMNS]
     staged = messages.select(*keep, raw.alias("_raw"), is_object.alias("_object")) \
         .select(*keep, "_raw", "_object", F.when(F.col("_object"), F.from_json("_raw", _parse_schema())).alias("_j"))

@@ -30,14 +30,14 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: Struct
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The same table as an append-only stream: files landing in the folder become micro-batches.
 
-    The folder is listed with a glob filter, so a table may be one file or a folder of
-    parts (``<name>.parquet`` or ``<name>.parquet/part-*``).
+    The table may be one file or a folder of parts: its path is given as a pattern, which
+    streams list either way.
     """
     schema = schema or schemas.TABLES[name]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",

@@ -1,11 +1,11 @@
 """Minute volume streams: four-topic posts and hashtag rows per minute.
 
-One watermarked tumbling-window aggregation counts posts and hashtag uses of every topic
-per minute (conditional aggregation, one row per minute). In append mode each minute is
-emitted once, when the watermark passes its end. ``foreachBatch`` writes the closed
-minutes to the minute-post and minute-hashtag tables under the batch id (a retried batch
-overwrites its own folder, so no minute is stored twice) and overwrites the snapshot of
-the newest minute.
+Minutes of *arrival* count every message, in whatever order files land: each micro-batch stores
+its own partial counts under its batch id (a retried batch overwrites its own folder, so nothing is
+stored twice), readers sum them, and the snapshot of the newest minute is renewed each time.
+
+Minutes of *event time* allow for lateness: a watermarked tumbling-window aggregation emits
+each minute once, when the watermark passes its end, and stores it in the same way.
 """
 
 from __future__ import annotations
@@ -67,6 +67,30 @@ def start_minute_volume(posts: DataFrame, out_root: str, checkpoint: str, trigge
         .option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def start_arrival_volume(posts: DataFrame, out_root: str, checkpoint: str, trigger: dict, ts: str = "timestamp") -> StreamingQuery:
+    """Store each micro-batch's counts per minute of ``ts``; no message is too late to count."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        vectors = minute_vectors(batch, ts).persist()
+        try:
+            posts_layout(vectors).write.mode("overwrite").parquet(f"{out_root}/{POSTS_TABLE}/batch_id={batch_id}")
+            hashtags_layout(vectors).write.mode("overwrite").parquet(f"{out_root}/{HASHTAGS_TABLE}/batch_id={batch_id}")
+        finally:
+            vectors.unpersist()
+        newest_minute(read_vectors(batch.sparkSession, out_root)).write.mode("overwrite").parquet(f"{out_root}/{SNAPSHOT_TABLE}")
+
+    return posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+def read_vectors(spark: SparkSession, out_root: str) -> DataFrame:
+    """The stored posts and hashtags of each minute, all partial counts summed."""
+    keys = ["window_end", "label_day", "label_time"]
+    parts = read_minutes(spark, out_root, POSTS_TABLE).select(*keys, *[F.col(t).alias(f"posts_{t}") for t in VECTOR_TOPICS],
+                                                              *[F.lit(0).cast("long").alias(f"hashtags_{t}") for t in VECTOR_TOPICS])
+    tags = read_minutes(spark, out_root, HASHTAGS_TABLE).select(*keys, *[F.lit(0).cast("long").alias(f"posts_{t}") for t in VECTOR_TOPICS],
+                                                                *[F.col(t).alias(f"hashtags_{t}") for t in VECTOR_TOPICS])
+    return parts.unionByName(tags).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in VECTOR_COLUMNS])
+
+
 def read_minutes(spark: SparkSession, out_root: str, table: str) -> DataFrame:
     """A stored minute table (closed minutes), without the batch id."""
     schema = ("window_end timestamp, label_day string, label_time string, "
