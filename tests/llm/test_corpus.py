@@ -132,6 +132,21 @@ def test_near_duplicates(docs, texts, nothing, odd_ids):
     assert near.near_duplicates(odd_ids).count() == 5
 
 
+def test_links_between_texts_around_a_common_one(spark):
+    """Texts made up from one, with few to many changed words or cut short: every link between two components is among the pairs."""
+    random.seed(3)
+    base, texts = [f"w{i}" for i in range(90)], {}
+    for i in range(150):
+        own = [random.choice("xyz") + str(k) if random.random() < random.choice((0, 0.02, 0.1)) else w for k, w in enumerate(base)]
+        texts[i] = " ".join(own[:random.choice((90, 90, 80, 72, 60))])
+    sets = {i: shingles(t) for i, t in texts.items()}
+    links = {(i, j) for i in sets for j in sets if i < j and i % 7 != j % 7 and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j])}
+    members = spark.createDataFrame([(i, len(s), i % 7) for i, s in sets.items()], "doc long, n_shingles long, component long")
+    pairs = near.likely_pairs(members, near.full_sets(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    assert len(links) > 100
+    assert links <= {tuple(r) for r in pairs.collect()}
+
+
 def test_suffix_order_and_common_prefixes():
     draw = np.random.default_rng(0)
     for _ in range(60):

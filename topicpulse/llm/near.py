@@ -127,6 +127,38 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
         .select("a", "b", "a_hashes", "b_hashes").mapInArrow(run, "a long, b long")
 
 
+def mixed_groups(placed: DataFrame, *keys: str) -> DataFrame:
+    """(keys, all, largest, main) of the keys with members of several components; main is the most frequent of these."""
+    return placed.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*keys) \
+        .agg(F.sum("n").alias("all"), F.max("n").alias("largest"), F.max_by("component", "n").alias("main")).where("largest < all")
+
+
+def likely_pairs(texts: DataFrame, sets: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Pairs (a, b) of ``texts`` (doc, n_shingles, component) that hold every link between two components.
+
+    Shingles stand in one order for all texts, those in the fewest texts first. What two texts share starts
+    at the first shingle that both have, so it is no more than what either has from there on. If that is too
+    little for a link, the shingle makes no pair. A text with many shingles of its own thus meets only texts
+    that share some of these, however large the group is whose other shingles it has.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
+                hashes = np.frombuffer(packed.as_buffer(), np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc)), pa.array(hashes)], ["doc", "shingle"])
+
+    single = sets.select(F.col("doc_id").alias("doc"), "hashes").join(texts, "doc", "left_semi").mapInArrow(run, "doc long, shingle long")
+    common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    own = Window.partitionBy("doc")
+    ranked = single.join(common, "shingle").select(
+        "doc", "shingle", (F.count(F.lit(1)).over(own) - F.row_number().over(own.orderBy("texts", "shingle")) + 1).alias("onwards"))
+    first = ranked.join(texts, "doc").where(f"100 * onwards >= {percent} * n_shingles").checkpoint()
+    both = first.join(mixed_groups(first, "shingle").select("shingle", "main"), "shingle")
+    return both.where("component <> main").alias("x").join(both.alias("y"), "shingle").where("x.component <> y.component") \
+        .where(f"{100 + percent} * least(x.onwards, y.onwards) >= {percent} * (x.n_shingles + y.n_shingles)") \
+        .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row.
 
@@ -163,17 +195,13 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         groups = group_links(links if groups is None else links.union(groups)).checkpoint()
         placed = found.join(groups.select(F.col("node").alias("doc"), "component"), "doc", "left") \
             .withColumn("component", F.coalesce("component", "doc")).checkpoint()
-        mixed = placed.groupBy(*bucket, "component").agg(F.count(F.lit(1)).alias("n")).groupBy(*bucket) \
-            .agg(F.sum("n").alias("all"), F.max("n").alias("largest"), F.max_by("component", "n").alias("main")).where("largest < all").checkpoint()
+        mixed = mixed_groups(placed, *bucket).checkpoint()
         before, left = left, mixed.agg(F.sum(F.expr("(all - largest) * all"))).first()[0] or 0
         draw += DRAWN
         if left <= FEW * found.count() or (before and left > 0.8 * before):
             break
-    open_ = placed.join(mixed, bucket).select(*bucket, "doc", "n_shingles", "component", "main").checkpoint()
-    x, y = open_.where("component <> main").alias("x"), open_.alias("y")
-    rest = x.join(y, bucket).where("x.component <> y.component") \
-        .where(f"100 * least(x.n_shingles, y.n_shingles) >= {percent} * greatest(x.n_shingles, y.n_shingles)") \
-        .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b"))
+    open_ = placed.join(mixed, bucket, "left_semi").select("doc", "n_shingles", "component").distinct().checkpoint()
+    rest = likely_pairs(open_, sets, percent)
     label = group_links(similar_pairs(rest, sets, percent).union(groups)).select(F.col("node").alias("doc"), "component")
     placed = members.drop("bands").join(label, "doc", "left").select(*digest, F.coalesce("component", "doc").alias("component")).checkpoint()
     return sketches.drop("bands").join(placed, digest, "left") \
