@@ -95,13 +95,26 @@ def sketch_texts(docs: DataFrame) -> DataFrame:
         .mapInArrow(run, "doc_id long, n_shingles long, set_low long, set_high long, bands array<long>")
 
 
+def pack(hashes: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash, six bytes each: sets are what this search moves most of."""
+    return np.ascontiguousarray(hashes).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def unpack(packed: pa.Scalar) -> np.ndarray:
+    """The numbers that ``pack`` wrote."""
+    data = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 6)
+    out = np.zeros((len(data), 8), np.uint8)
+    out[:, :6] = data
+    return out.view(np.uint64).ravel()
+
+
 def full_sets(docs: DataFrame) -> DataFrame:
-    """(doc_id, hashes): the whole shingle set of each text, as sorted packed 64-bit integers."""
+    """(doc_id, hashes): the whole shingle set of each text, sorted and packed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
                 hashes, sizes = shingle_sets(data, offsets)
-                sets = pa.array([x.tobytes() for x in np.split(hashes, np.cumsum(sizes)[:-1])], pa.binary())
+                sets = pa.array([pack(x) for x in np.split(hashes, np.cumsum(sizes)[:-1])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), sets], ["doc_id", "hashes"])
 
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, hashes binary")
@@ -113,7 +126,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int = PERCENT) ->
         for batch in batches:
             fits = []
             for one, other in zip(batch.column(2), batch.column(3)):
-                x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (one, other))
+                x, y = unpack(one), unpack(other)
                 if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
                     fits.append(False)
                     continue
@@ -139,15 +152,16 @@ def likely_pairs(texts: DataFrame, sets: DataFrame, percent: int = PERCENT) -> D
     Shingles stand in one order for all texts, those in the fewest texts first. What two texts share starts
     at the first shingle that both have, so it is no more than what either has from there on. If that is too
     little for a link, the shingle makes no pair. A text with many shingles of its own thus meets only texts
-    that share some of these, however large the group is whose other shingles it has.
+    that share some of these, however large the group is whose other shingles it has. Shingles whose 32-bit
+    hashes agree stand at one place of the order, which can only add pairs.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, packed in zip(batch.column(0).to_pylist(), batch.column(1)):
-                hashes = np.frombuffer(packed.as_buffer(), np.int64)
+                hashes = (unpack(packed) >> np.uint64(16)).astype(np.uint32).view(np.int32)
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(hashes), doc)), pa.array(hashes)], ["doc", "shingle"])
 
-    single = sets.select(F.col("doc_id").alias("doc"), "hashes").join(texts, "doc", "left_semi").mapInArrow(run, "doc long, shingle long")
+    single = sets.select(F.col("doc_id").alias("doc"), "hashes").join(texts, "doc", "left_semi").mapInArrow(run, "doc long, shingle int")
     common = single.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     own = Window.partitionBy("doc")
     ranked = single.join(common, "shingle").select(
@@ -182,7 +196,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     banded = members.select("doc", "n_shingles", F.posexplode("bands").alias("band", "hash"))
     shared = banded.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     found = banded.join(shared, bucket).withColumn("weight", F.sum("size").over(Window.partitionBy("doc"))).drop("size").checkpoint()
-    sets = full_sets(docs.join(found.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")).checkpoint()
+    sets = full_sets(docs).join(found.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
     placed, groups, left, draw = found.withColumn("component", F.col("doc")), None, None, 0
     while True:
         member = F.struct("doc", "component")
@@ -191,7 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         hubs = placed.groupBy(*bucket).agg(drawn.alias("hubs"), F.min("component").alias("first"), F.max("component").alias("last")) \
             .where("first < last").select(*bucket, "hubs")
         pairs = placed.join(hubs, bucket).select("doc", "component", F.explode("hubs").alias("hub")).where("component <> hub.component")
-        links = similar_pairs(pairs.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")), sets, percent)
+        links = similar_pairs(pairs.select(F.least("doc", "hub.doc").alias("a"), F.greatest("doc", "hub.doc").alias("b")), sets, percent).checkpoint()
         groups = group_links(links if groups is None else links.union(groups)).checkpoint()
         placed = found.join(groups.select(F.col("node").alias("doc"), "component"), "doc", "left") \
             .withColumn("component", F.coalesce("component", "doc")).checkpoint()
@@ -202,7 +216,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             break
     open_ = placed.join(mixed, bucket, "left_semi").select("doc", "n_shingles", "component").distinct().checkpoint()
     rest = likely_pairs(open_, sets, percent)
-    label = group_links(similar_pairs(rest, sets, percent).union(groups)).select(F.col("node").alias("doc"), "component")
+    label = group_links(similar_pairs(rest, sets, percent).checkpoint().union(groups)).select(F.col("node").alias("doc"), "component")
     placed = members.drop("bands").join(label, "doc", "left").select(*digest, F.coalesce("component", "doc").alias("component")).checkpoint()
     return sketches.drop("bands").join(placed, digest, "left") \
         .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))) \
