@@ -36,26 +36,32 @@ def cooccurrence_links(sets: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> Da
 def connected_components(links: DataFrame) -> DataFrame:
     """(node, component): each node of the links (a, b) labelled with the smallest node reachable from it.
 
-    Two steps alternate until nothing changes: every node's larger neighbours are linked to its
-    smallest one, then its smaller neighbours are. Each pass shortens the longest path by a
-    factor, so a chain of n nodes takes about log n passes. A link of a node to itself names a node
-    that has no other.
+    Two steps alternate until every group is a star around its smallest node: every node's larger
+    neighbours are linked to its smallest one, then its smaller neighbours are. Each pass shortens
+    the longest path by a factor, so a chain of n nodes takes about log n passes. A link of a node
+    to itself names a node that has no other.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().checkpoint()
+    links = links.select("a", "b").checkpoint()
     edges = links.where("a <> b").select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct().checkpoint()
-    before = None
-    while (now := edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()) != before:
-        before = now
+    while not _only_stars(edges):
         both = edges.union(edges.select("v", "u"))
         lowest = both.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
         large = both.join(lowest, "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v")).distinct()
         lowest = large.groupBy("u").agg(F.min("v").alias("low"))
         small = large.join(lowest, "u").where("v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
         edges = small.union(lowest).distinct().checkpoint()
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     return nodes.join(edges, nodes.node == edges.u, "left").select("node", F.coalesce("v", "node").alias("component"))
 
 
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether each node of the edges (u, v), u > v, has either a single smaller neighbour or only larger ones."""
+    ends = F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")),
+                   F.struct(F.col("v").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down")))
+    return edges.select(F.inline(ends)).groupBy("node").agg((F.sum("up") + F.max("down")).alias("roles")).where("roles > 1").count() == 0
+
+
 def hashtag_components(posts: DataFrame, min_posts: int = MIN_SHARED_POSTS) -> DataFrame:
     """(hashtag, component, size) for every hashtag with at least one link."""
     labels = connected_components(cooccurrence_links(post_hashtag_sets(posts), min_posts))
