@@ -24,7 +24,8 @@ def folder_tables(spark, sf0001):
     return root
 
 
-@pytest.mark.parametrize("job", [live.topic_archive, live.message_rejects, live.minute_post_volume, live.minute_hashtag_volume, live.live_word_board])
+@pytest.mark.parametrize("job", [live.topic_archive, live.message_rejects, live.minute_post_volume, live.minute_hashtag_volume, live.live_word_board,
+                                 live.message_dedup_stream])
 def test_folder_tables_stream_the_same_rows(spark, sf0001, folder_tables, job):
     one, parts = job(spark, sf0001), job(spark, folder_tables)
     columns = sorted(set(one.columns) - {"entities"})

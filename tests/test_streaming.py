@@ -116,28 +116,21 @@ def mv_watermark(q):
 
 
 def test_dedup_emits_each_key_once(spark):
+    """Copies hours apart, files out of time order and a restart in between."""
     root = tempfile.mkdtemp(prefix="dedup-")
-    rows = [message("Sport", utc(2019, 9, 16, 10, 0, 1), 1), message("Sport", utc(2019, 9, 16, 10, 20, 0), 1),
-            message("Musica", utc(2019, 9, 16, 10, 0, 2), 1), message("Sport", utc(2019, 9, 16, 13, 0, 0), 2),
-            message("Sport", utc(2019, 9, 16, 16, 0, 0), 3)]
-    land(spark, f"{root}/src", [[r] for r in rows])
-    posts = valid_posts(decode_messages(messages_stream(spark, f"{root}/src")), ["timestamp"])
-    await_all([dd.start_dedup(posts, f"{root}/out", f"{root}/ck", CATCH_UP)])
-    emitted = dd.read_dedup(spark, f"{root}/out")
-    got = sorted((r["category"], r["id_tweet"], r["copies"]) for r in emitted.collect())
-    # Sessions whose horizon closed before the last message are released; key 3 is still open.
-    assert got == [("Musica", 1, 1), ("Sport", 1, 2), ("Sport", 2, 1)]
-    first = emitted.where("category = 'Sport' AND id_tweet = 1").first()["first_timestamp"]
-    assert first.replace(tzinfo=None) == utc(2019, 9, 16, 10, 0, 1).replace(tzinfo=None)
+    rows = [message("Sport", utc(2019, 9, 16, 10, 20, 0), 1), message("Musica", utc(2019, 9, 16, 10, 0, 2), 1),
+            message("Sport", utc(2019, 9, 16, 16, 0, 0), 3), message("Sport", utc(2019, 9, 16, 10, 0, 1), 1),
+            message("Sport", utc(2019, 9, 16, 13, 0, 0), 2), message("Sport", utc(2019, 9, 16, 13, 30, 0), 1)]
+    for first in (0, 3):
+        land(spark, f"{root}/src", [[r] for r in rows[first:first + 3]], first=first)
+        posts = valid_posts(decode_messages(messages_stream(spark, f"{root}/src")), ["timestamp"])
+        await_all([dd.start_dedup(posts, f"{root}/out", f"{root}/ck", CATCH_UP)])
     whole = dd.dedup_batch(valid_posts(decode_messages(all_messages(spark, f"{root}/src")), ["timestamp"]))
-    assert whole.count() == 4
-    sessions = dd.read_sessions(spark, f"{root}/out")
-    assert sessions.count() == 3
-    rest = dd.dedup_batch(dd.uncovered(valid_posts(decode_messages(all_messages(spark, f"{root}/src")), ["timestamp"]),
-                                       sessions))
-    assert [(r["id_tweet"], r["copies"]) for r in rest.collect()] == [(3, 1)]
-    full = dd.fold_sessions(sessions.select(*dd.KEYS, "first_timestamp", "copies").unionByName(rest))
-    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, whole.collect()))
+    found = sorted(map(tuple, dd.read_dedup(spark, f"{root}/out").collect()))
+    assert found == sorted(map(tuple, whole.collect()))
+    assert [(c, i, n) for c, i, _, n in found] == [("Musica", 1, 1), ("Sport", 1, 3), ("Sport", 2, 1), ("Sport", 3, 1)]
+    emitted = sorted((r["category"], r["id_tweet"]) for r in dd.read_new(spark, f"{root}/out").collect())
+    assert emitted == [("Musica", 1), ("Sport", 1), ("Sport", 2), ("Sport", 3)]
 
 
 def test_event_time_minutes_drop_rows_later_than_the_allowance(spark):

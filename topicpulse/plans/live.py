@@ -57,18 +57,10 @@ def late_message_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_dedup_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Redelivered messages dropped in the stream: each post's first message per topic, with copies.
-
-    Sessions the stream has not yet closed when the landed log ends (their redelivery
-    horizon is still open) are completed from the rows no emitted session covers, so the
-    result covers the whole log.
-    """
+    """Redelivered messages dropped in the stream: each post's first message per topic, with copies."""
     run = RunFolders.fresh(spark, "message_dedup")
-    q = dd.start_dedup(_message_posts(spark, tables_dir, stream=True), run.out("dedup"), run.checkpoint("dedup"), CATCH_UP)
-    await_all([q])
-    sessions = dd.read_sessions(spark, run.out("dedup"))
-    pending = dd.dedup_batch(dd.uncovered(_message_posts(spark, tables_dir, stream=False), sessions))
-    return dd.fold_sessions(sessions.select(*dd.KEYS, "first_timestamp", "copies").unionByName(pending))
+    await_all([dd.start_dedup(_message_posts(spark, tables_dir, stream=True), run.out("dedup"), run.checkpoint("dedup"), CATCH_UP)])
+    return dd.read_dedup(spark, run.out("dedup"))
 
 
 def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,10 @@
-"""Message dedup stream: one row per (category, id_tweet) with its first arrival and copies.
-
-Redelivered messages repeat a post within a topic. The stream groups each key's messages
-into sessions (``session_window``): copies that arrive within the redelivery horizon of
-the previous one join the same session. A session is emitted once, in append mode, when
-the event-time watermark passes its end; its state lives in the state store, so a restart
-resumes from the checkpoint and re-emits nothing. Reading the dedup table folds any later
-sessions of the same key (copies arriving after a whole horizon of silence) into its row.
+"""Message dedup stream: each (category, id_tweet) emitted once, with its first arrival and copies.
+
+Redelivered messages repeat a post within a topic. The stream keeps a running total of every key in
+the state store, whatever the time between copies and the order in which files land, so state grows
+with the number of posts. Each micro-batch stores the new totals of its keys under its batch id. A
+key is marked as ``new`` in its first batch only: these rows are the deduplicated stream. A
+restart resumes from the checkpoint, and a retried batch overwrites its own folder.
 """
 
 from __future__ import annotations
@@ -14,53 +13,39 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-HORIZON = "1 hour"
-OUTPUT_SCHEMA = ("category string, id_tweet bigint, first_timestamp timestamp, copies bigint, "
-                 "session_start timestamp, session_end timestamp")
 KEYS = ["category", "id_tweet"]
+OUTPUT_SCHEMA = "category string, id_tweet bigint, first_timestamp timestamp, copies bigint, new boolean, batch_id bigint"
 
 
-def _keyed(messages: DataFrame) -> DataFrame:
-    return messages.where(F.col("category").isNotNull() & F.col("id_tweet").isNotNull())
+def _totals(messages: DataFrame, *more, ts: str = "timestamp") -> DataFrame:
+    return messages.where(F.col("category").isNotNull() & F.col("id_tweet").isNotNull()).groupBy(*KEYS) \
+        .agg(F.min(ts).alias("first_timestamp"), F.count(F.lit(1)).alias("copies"), *more)
 
 
-def dedup_sessions(messages: DataFrame, horizon: str = HORIZON, ts: str = "timestamp") -> DataFrame:
-    """Per key and redelivery session: first message timestamp and number of copies."""
-    return _keyed(messages).withWatermark(ts, horizon) \
-        .groupBy(*KEYS, F.session_window(F.col(ts), horizon).alias("session")) \
-        .agg(F.min(ts).alias("first_timestamp"), F.count(F.lit(1)).alias("copies")) \
-        .select(*KEYS, "first_timestamp", "copies", F.col("session.start").alias("session_start"),
-                F.col("session.end").alias("session_end"))
+def start_dedup(messages: DataFrame, out_path: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Store the totals of each micro-batch's keys below ``out_path``."""
+    # current_timestamp() is one instant for a whole micro-batch, the same again if the batch is retried.
+    seen = messages.withColumn("seen", F.current_timestamp())
+    totals = _totals(seen, (F.min("seen") == F.max("seen")).alias("new"))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-def start_dedup(messages: DataFrame, out_path: str, checkpoint: str, trigger: dict,
-                horizon: str = HORIZON) -> StreamingQuery:
-    return dedup_sessions(messages, horizon).writeStream.format("parquet").outputMode("append") \
-        .option("checkpointLocation", checkpoint).trigger(**trigger).start(out_path)
+    return totals.writeStream.outputMode("update").foreachBatch(write) \
+        .option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def read_sessions(spark: SparkSession, out_path: str) -> DataFrame:
-    return spark.read.schema(OUTPUT_SCHEMA).parquet(out_path)
+def read_new(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each key once, as it stood after the micro-batch in which it first came."""
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out_path).where("new").drop("new", "batch_id")
 
 
 def read_dedup(spark: SparkSession, out_path: str) -> DataFrame:
-    """The dedup table with one row per key (sessions of a key folded together)."""
-    return fold_sessions(read_sessions(spark, out_path))
-
-
-def uncovered(messages: DataFrame, sessions: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """Messages that belong to no emitted session (their session is still open)."""
-    s = sessions.select(*[F.col(k).alias(f"s_{k}") for k in KEYS], "session_start", "session_end")
-    cond = (F.col("category") == F.col("s_category")) & (F.col("id_tweet") == F.col("s_id_tweet")) \
-        & (F.col(ts) >= F.col("session_start")) & (F.col(ts) < F.col("session_end"))
-    return _keyed(messages).join(s, cond, "left_anti")
-
-
-def fold_sessions(sessions: DataFrame) -> DataFrame:
-    return sessions.groupBy(*KEYS).agg(F.min("first_timestamp").alias("first_timestamp"),
-                                       F.sum("copies").alias("copies"))
+    """One row per key with its latest totals; copies only ever grow."""
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(out_path).groupBy(*KEYS) \
+        .agg(F.min("first_timestamp").alias("first_timestamp"), F.max("copies").alias("copies"))
 
 
-def dedup_batch(messages: DataFrame, ts: str = "timestamp") -> DataFrame:
+def dedup_batch(messages: DataFrame) -> DataFrame:
     """The same result over a bounded table: first arrival and copies per key."""
-    return _keyed(messages).groupBy(*KEYS).agg(F.min(ts).alias("first_timestamp"), F.count(F.lit(1)).alias("copies"))
+    return _totals(messages)
