@@ -56,4 +56,4 @@ def test_word_sets_without_inlined_stop_list(spark, monkeypatch):
     monkeypatch.setattr(w, "STOP_WORDS_INLINE_ROWS", 1)
     joined = sorted(r["words"] for r in w.distinct_word_arrays(posts, stop, ["category"]).collect())
     assert inlined == [[], ["gol"], ["gol", "rete"]]
-    assert joined == [["gol"], ["gol", "rete"]]
+    assert joined == inlined

@@ -49,9 +49,9 @@ def rank_words(counts: DataFrame, by: list[str], k_max: int, k: Column | None =
 def distinct_word_arrays(posts: DataFrame, stop_words: DataFrame, keys: list[str]) -> DataFrame:
     """Per post row, its sorted set of non-stop words (``words``).
 
-    A stop list of checked small size is inlined as a literal array; a larger one is removed
-    with an anti-join on exploded words, regrouped per row (rows are pinned by a checkpoint
-    so that their ids stay stable); on that path rows left without words are absent.
+    A stop list of checked small size is inlined as a literal array; a larger one is joined
+    to the exploded words, which are then regrouped per row (rows are pinned by a checkpoint
+    so that their ids stay stable). Both ways keep rows without words.
     """
     stop = bounded_values(stop_words.where(F.col("word").isNotNull()).distinct(), "word", STOP_WORDS_INLINE_ROWS)
     arr = F.array_distinct(word_array(F.col("text")))
@@ -61,9 +61,10 @@ def distinct_word_arrays(posts: DataFrame, stop_words: DataFrame, keys: list[str
         return posts.select(*keys, F.array_sort(arr).alias("words"))
     ensure_checkpoint_dir(posts.sparkSession)
     rows = posts.select(*keys, arr.alias("all_words")).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
-    kept = rows.select("row_id", *keys, F.explode("all_words").alias("word")) \
-        .join(stop_words.select("word"), "word", "left_anti")
-    return kept.groupBy("row_id", *keys).agg(F.array_sort(F.collect_list("word")).alias("words")).drop("row_id")
+    kept = rows.select("row_id", F.explode("all_words").alias("word")).join(stop_words.select("word"), "word", "left_anti") \
+        .groupBy("row_id").agg(F.array_sort(F.collect_list("word")).alias("words"))
+    none = F.when(F.col("all_words").isNotNull(), F.array().cast("array<string>"))
+    return rows.join(kept, "row_id", "left").select(*keys, F.coalesce("words", none).alias("words"))
 
 
 def word_pairs(arrays: DataFrame, keys: list[str]) -> DataFrame:
@@ -75,10 +76,8 @@ def word_pairs(arrays: DataFrame, keys: list[str]) -> DataFrame:
     return arrays.where(F.size(arr) > 1).select(*keys, F.inline(pairs))
 
 
-# Words per topic used to bound the k-th best pair count, and the largest frequent-word set
-# inlined as a membership test; beyond it pairs are formed from all words.
+# Words per topic used to bound the k-th best pair count.
 PAIR_CANDIDATE_WORDS = 64
-PAIR_FREQUENT_INLINE = 50_000
 
 
 def _member_of(words_list: list[str]):
@@ -106,9 +105,9 @@ def top_word_pairs(arrays: DataFrame, topics: Topics) -> DataFrame:
     such words, instead of among every word of every post.
     """
     k_max = topics.max_of("top_words")
-    rows = arrays.where(F.size("words") > 1).checkpoint()
-    doc_freq = rows.select("category", F.explode("words").alias("word")).groupBy("category", "word") \
-        .agg(F.count(F.lit(1)).alias("rows"))
+    rows = arrays.where(F.size("words") > 1).withColumn("row_id", F.monotonically_increasing_id()).checkpoint()
+    single = rows.select("category", "row_id", F.explode("words").alias("word"))
+    doc_freq = single.groupBy("category", "word").agg(F.count(F.lit(1)).alias("rows"))
     cands = top_k(doc_freq, ["category"], [F.desc("rows"), F.asc("word")], PAIR_CANDIDATE_WORDS) \
         .groupBy("category").agg(F.collect_list("word").alias("ws")).collect()
     candidate_pairs = _pair_counts(rows.select("category", _keep_words({r["category"]: r["ws"] for r in cands})
@@ -119,14 +118,9 @@ def top_word_pairs(arrays: DataFrame, topics: Topics) -> DataFrame:
     bound_expr = F.lit(1)
     for category, bound in bounds.items():
         bound_expr = F.when(F.col("category") == category, F.lit(bound)).otherwise(bound_expr)
-    frequent = doc_freq.where(F.col("rows") >= bound_expr).select("category", "word") \
-        .limit(PAIR_FREQUENT_INLINE + 1).collect()
-    kept = rows
-    if len(frequent) <= PAIR_FREQUENT_INLINE:
-        allowed: dict[str, list[str]] = {c: [] for c in bounds}
-        for r in frequent:
-            allowed.setdefault(r["category"], []).append(r["word"])
-        kept = rows.select("category", _keep_words(allowed).alias("words"))
+    frequent = doc_freq.where(F.col("rows") >= bound_expr).select("category", "word")
+    kept = single.join(frequent, ["category", "word"]).groupBy("category", "row_id") \
+        .agg(F.array_sort(F.collect_list("word")).alias("words"))  # of one post
     return top_k(_pair_counts(kept), ["category"], [F.desc("posts"), F.asc("word_a"), F.asc("word_b")],
                  k_max, topics.per_topic("top_words"))
 
@@ -144,6 +138,6 @@ def frequent_words(words_df: DataFrame, by: list[str], share: float = 0.01) -> D
     words are never gathered into one task.
     """
     counts = word_counts(words_df, by)
-    totals = words_df.groupBy(*by).agg(F.count(F.lit(1)).alias("total"))
+    totals = counts.groupBy(*by).agg(F.sum("count").alias("total"))
     return counts.join(totals, by).where(F.col("count") >= F.col("total") * F.lit(share)) \
         .select(*by, "word", "count")
