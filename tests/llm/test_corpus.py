@@ -219,6 +219,19 @@ def test_embedding_groups_are_found(spark):
     assert found.n_links.sum() >= 0.95 * links.sum() > 100
 
 
+@pytest.mark.parametrize("size", [3, 16, 64])
+def test_close_vectors_share_a_filter(spark, size):
+    """Pairs just above the least cosine, each with a label of its own."""
+    draw = np.random.default_rng(size)
+    one, other = draw.normal(size=(2, 1000, size))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    other -= (other * one).sum(1, keepdims=True) * one
+    other = 0.931 * one + math.sqrt(1 - 0.931 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), i % 1000) for i, v in enumerate(np.concatenate([one, other]))]
+    found = vectors.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert found.where("n_links = 1 and component_id = vec_id % 1000").count() == 2000
+
+
 @pytest.mark.parametrize("scorer", [toxicity, quality])
 def test_classifiers_on_unseen_texts(spark, nothing, scorer):
     """Texts made up for the test: those labelled 1 hold one of a few invented words."""

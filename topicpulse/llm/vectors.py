@@ -1,11 +1,11 @@
-"""Near duplicates among embeddings: spherical-cap filters from structured random codes.
-
-A filter is a direction, and holds the vectors within a cap around it. The directions of a code are
-all ways to put one short random vector in each of a few blocks of dimensions, so a handful of
-short vectors makes tens of thousands of directions. A vector's filters are found by *list
-decoding*: blocks are added one by one, and a partial choice is dropped once even the best rest
-can't reach the cap. Similar vectors share a filter almost surely, others hardly ever; pairs that
-share one are then compared exactly.
+"""Near duplicates among embeddings: the nearest filters of structured random codes.
+
+A filter is a direction, and holds the vectors that have it among their nearest. The directions of a
+code are all ways to put one short random vector in each of a few blocks of dimensions, so a handful
+of short vectors makes tens of thousands of directions. A vector's nearest ones are found by *list
+decoding*: from the order of each block's short vectors, without going through all directions. Every
+vector has the same number of filters, wherever it lies. Similar vectors share a filter almost
+surely, others hardly ever; pairs that share one are then compared exactly.
 """
 
 from __future__ import annotations
@@ -21,45 +21,51 @@ from topicpulse.llm.groups import group_links
 from topicpulse.session import ensure_checkpoint_dir
 
 COSINE = 0.93
-CODES = 3
+CODES = 5  # at a cosine of 0.93, one code misses up to a tenth of the pairs, five about one in 100,000
 BLOCKS = 3
-WORDS = 40  # short vectors in a block; a code has WORDS ** BLOCKS directions
-CAP = 3.36  # least inner product, in standard deviations of that of unrelated vectors
+WORDS = 40  # most short vectors in a block; a code has up to WORDS ** BLOCKS directions
+NEAREST = 8  # filters of a vector in each code
 
 
 def codes(size: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
-    """For each code, a rotation of the space and the blocks' short vectors."""
-    out = []
+    """For each code, a rotation of the space and the blocks' short vectors.
+
+    Small spaces get fewer directions, as close vectors would else have different nearest ones. Up to four
+    dimensions, there are no more than ``NEAREST``, and all vectors meet.
+    """
+    out, count = [], min(WORDS, max(2, size - 2))
     for seed in range(CODES):
         random = np.random.default_rng([seed, size])
         rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
-        blocks = [random.normal(size=(WORDS, len(part))) for part in np.array_split(np.arange(size), min(BLOCKS, size))]
-        out.append((rotation, [b / np.linalg.norm(b, axis=1, keepdims=True) / np.sqrt(len(blocks)) for b in blocks]))
+        blocks = [random.normal(size=(count, len(part))) for part in np.array_split(np.arange(size), min(BLOCKS, size))]
+        out.append((rotation, [b / np.linalg.norm(b, axis=1, keepdims=True) for b in blocks]))
     return out
 
 
 def list_decode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, filter) for every filter whose cap holds the row's unit vector."""
-    size, rows, filters = vectors.shape[1], [], []
-    least = min(CAP / np.sqrt(size), 0.9)
-    for number, (rotation, blocks) in enumerate(codes(size)):
+    """(row, filter) for the ``NEAREST`` filters of each code to the row's unit vector.
+
+    A direction made of a block's i-th best short vector, another's j-th and so on is no better than the
+    i * j * ... made of these or better ones, so only products up to ``NEAREST`` are tried.
+    """
+    rows, filters = [], []
+    for number, (rotation, blocks) in enumerate(codes(vectors.shape[1])):
         turned, at = vectors @ rotation, 0
-        products = []
-        for block in blocks:
-            products.append(turned[:, at:at + block.shape[1]] @ block.T)
+        ranks = np.indices([min(NEAREST, len(b)) for b in blocks]).reshape(len(blocks), -1)
+        ranks = ranks[:, (ranks + 1).prod(0) <= NEAREST]
+        choice, score = np.zeros((len(vectors), ranks.shape[1]), np.int64), np.zeros((len(vectors), ranks.shape[1]))
+        for block, rank in zip(blocks, ranks):
+            product = turned[:, at:at + block.shape[1]] @ block.T
             at += block.shape[1]
-        row, choice, score = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
-        for i, product in enumerate(products):
-            best_rest = sum((p.max(1) for p in products[i + 1:]), np.zeros(len(vectors)))
-            reached = score[:, None] + product[row]
-            kept, word = np.nonzero(reached + best_rest[row][:, None] >= least)
-            row, choice, score = row[kept], choice[kept] * WORDS + word, reached[kept, word]
-        rows.append(row)
-        filters.append(choice * CODES + number)
+            word = np.argsort(-product, axis=1, kind="stable")[:, rank]
+            choice, score = choice * WORDS + word, score + np.take_along_axis(product, word, 1)
+        best = np.argsort(-score, axis=1, kind="stable")[:, :NEAREST]
+        rows.append(np.repeat(np.arange(len(vectors)), best.shape[1]))
+        filters.append(np.take_along_axis(choice, best, 1).ravel() * CODES + number)
     return np.concatenate(rows), np.concatenate(filters)
 
 
-def cap_filters(vectors: DataFrame) -> DataFrame:
+def nearest_filters(vectors: DataFrame) -> DataFrame:
     """(vec, label, size, filter) of distinct unit vectors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +119,7 @@ def near_duplicates(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("embedding") > 0) & ~broken
                         & F.exists("embedding", lambda x: x != 0))
     vectors = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    filters = cap_filters(vectors).checkpoint()
+    filters = nearest_filters(vectors).checkpoint()
     x, y = filters.select(F.col("vec").alias("a"), "label", "size", "filter"), filters.select(F.col("vec").alias("b"), "label", "size", "filter")
     pairs = x.join(y, ["label", "size", "filter"]).where("a < b").select("a", "b").distinct()
     links = close_pairs(pairs, vectors, cosine).checkpoint()
