@@ -14,6 +14,7 @@ from topicpulse.session import new_run_dir
 from topicpulse.sources.tables import read_table
 
 GOOD = 0.3  # least quality score of a document that stays
+SHINGLE = 5  # words in the runs that near duplicates share
 
 
 def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
@@ -37,8 +38,8 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
-    return without(docs, near.near_duplicates(docs).where("not kept"))
+    """Keep the first document of each group of texts with four fifths of their five-word runs in common."""
+    return without(docs, near.near_duplicates(docs, shingle=SHINGLE).where("not kept"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

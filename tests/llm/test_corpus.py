@@ -268,6 +268,15 @@ def test_pipeline_stages_on_odd_rows(spark, docs, data_root):
     assert corpus_pipeline.run(spark, tables).count() > 100
 
 
+def test_pipeline_compares_runs_of_five_words(spark):
+    """Of 45 different words one is changed: that leaves 38 of 46 runs of four words in common, but 36 of 46 runs of five."""
+    words = [f"w{i}" for i in range(45)]
+    rows = spark.createDataFrame([(1, " ".join(words)), (2, " ".join([*words[:22], "changed", *words[23:]])), (3, " ".join(["changed", *words[1:]]))],
+                                 "doc_id long, text string")
+    assert near.near_duplicates(rows).where("kept").count() == 1
+    assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()} == {1, 2}
+
+
 def test_slices_cover_all_rows():
     import pyarrow as pa
 

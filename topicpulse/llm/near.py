@@ -1,6 +1,6 @@
 """Near duplicates among texts: SuperMinHash signatures, banding, verification on full sets, grouping.
 
-A text's set holds the hashes of its distinct runs of four words. In a SuperMinHash signature each
+A text's set holds the hashes of its distinct shingles, runs of a few words. In a SuperMinHash signature each
 element puts every place in a random order and offers the place's rank plus a fraction; a place
 keeps the least offer. Ranks of one element differ from place to place, which makes estimates
 steadier than independent hashes do. And as the offers of rank 0 come before those of rank 1, the
@@ -20,7 +20,7 @@ from topicpulse.llm.arrays import mix, prefix_hashes, ranges, slices, span_hashe
 from topicpulse.llm.groups import group_links
 from topicpulse.session import ensure_checkpoint_dir
 
-SHINGLE = 4  # words
+SHINGLE = 4  # words, unless asked otherwise
 PERCENT = 80
 PLACES = 83  # a prime, so that every step through the places is an order of all
 BANDS, ROWS = 20, 4
@@ -31,22 +31,22 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
 
-def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(data: np.ndarray, offsets: np.ndarray, shingle: int = SHINGLE) -> tuple[np.ndarray, np.ndarray]:
     """(hashes, sizes): the sorted distinct shingles of each text, one text after the other.
 
-    A text of fewer than four words has its whole sequence as the only one, a text without words none.
+    A text of fewer than ``shingle`` words has its whole sequence as the only one, a text without words none.
     """
     lower = LOWER[data]
     starts, ends, before = words(lower, offsets)
     single = span_hashes(prefix_hashes(lower), starts, ends)
     counts = np.diff(before)
     hashes = single.copy()
-    for k in range(1, SHINGLE):
+    for k in range(1, shingle):
         follows = np.zeros(len(single), np.uint64)
         follows[:max(0, len(single) - k)] = single[k:]
         inside = np.repeat(before[1:], counts) > np.arange(len(single)) + k
         hashes = np.where(inside, mix(hashes * np.uint64(3) + follows), hashes)
-    found = [np.unique(hashes[a:max(a + 1, b - SHINGLE + 1)]) if b > a else hashes[:0] for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
+    found = [np.unique(hashes[a:max(a + 1, b - shingle + 1)]) if b > a else hashes[:0] for a, b in zip(before[:-1].tolist(), before[1:].tolist())]
     return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
 
 
@@ -77,12 +77,12 @@ def band_hashes(signature: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def sketch_texts(docs: DataFrame) -> DataFrame:
+def sketch_texts(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, set_low, set_high, bands); set_low and set_high are a 128-bit digest of the set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
-                hashes, sizes = shingle_sets(data, offsets)
+                hashes, sizes = shingle_sets(data, offsets, shingle)
                 ends = np.concatenate([[0], np.cumsum(sizes)])
                 totals = [np.concatenate([[0], np.cumsum(mix(hashes ^ np.uint64(seed)).view(np.int64))]) for seed in (1, 2)]
                 bands = band_hashes(signatures(hashes, sizes))
@@ -108,12 +108,12 @@ def unpack(packed: pa.Scalar) -> np.ndarray:
     return out.view(np.uint64).ravel()
 
 
-def full_sets(docs: DataFrame) -> DataFrame:
+def full_sets(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
     """(doc_id, hashes): the whole shingle set of each text, sorted and packed."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, data, offsets in slices(batch.column(1)):
-                hashes, sizes = shingle_sets(data, offsets)
+                hashes, sizes = shingle_sets(data, offsets, shingle)
                 sets = pa.array([pack(x) for x in np.split(hashes, np.cumsum(sizes)[:-1])], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), sets], ["doc_id", "hashes"])
 
@@ -173,11 +173,11 @@ def likely_pairs(texts: DataFrame, sets: DataFrame, percent: int = PERCENT) -> D
         .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct()
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row.
 
     component_id is the smallest doc_id that links reach, and that document is kept. Two texts are
-    linked if their sets share ``percent`` of their union. A text without words (null, empty or white
+    linked if their sets of runs of ``shingle`` words share ``percent`` of their union. A text without words (null, empty or white
     space) is linked with nothing, as is a row without a doc_id. Rows that repeat a doc_id are one
     document to the links. Columns besides doc_id and text are ignored.
 
@@ -189,14 +189,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     large group without belonging to it are compared with all of it.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    sketches = sketch_texts(docs).checkpoint()
+    sketches = sketch_texts(docs, shingle).checkpoint()
     digest, bucket = ["n_shingles", "set_low", "set_high"], ["band", "hash"]
     members = sketches.where("n_shingles > 0 and doc_id is not null").groupBy(*digest) \
         .agg(F.min("doc_id").alias("doc"), F.min_by("bands", "doc_id").alias("bands")).checkpoint()
     banded = members.select("doc", "n_shingles", F.posexplode("bands").alias("band", "hash"))
     shared = banded.groupBy(*bucket).agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     found = banded.join(shared, bucket).withColumn("weight", F.sum("size").over(Window.partitionBy("doc"))).drop("size").checkpoint()
-    sets = full_sets(docs).join(found.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
+    sets = full_sets(docs, shingle).join(found.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi").checkpoint()
     placed, groups, left, draw = found.withColumn("component", F.col("doc")), None, None, 0
     while True:
         member = F.struct("doc", "component")

@@ -60,7 +60,7 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document: the group of texts with four fifths of their four-word runs in common that it belongs to."""
-    return near.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return near.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=4)
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
