@@ -260,6 +260,20 @@ def test_licences(spark):
     assert {(r.doc_id, r.licence, r.whole_text) for r in found} == {(1, "MIT", True), (2, "Apache-2.0", False)}
 
 
+def test_whole_licence_texts(spark):
+    """Whole licences as people hand them on: with holders made up for the test, other line breaks, numbering and addresses."""
+    text = dict(licences.whole_licences()[::-1])
+    bsd = text["BSD-3-Clause"].replace("the copyright holder nor", "Example Works, Inc. nor").replace("3. ", "* ").replace(
+        "THE COPYRIGHT HOLDERS AND CONTRIBUTORS", "EXAMPLE WORKS").replace("1. ", "* ").replace("2. ", "* ")
+    rows = [("Apache-2.0", text["Apache-2.0"]), ("Apache-2.0", text["Apache-2.0"].split("APPENDIX")[0]), ("MPL-2.0", " ".join(text["MPL-2.0"].split())),
+            ("BSD-3-Clause", "BSD 3-Clause License\n\nCopyright (c) 2020, Example Works\nAll rights reserved.\n\n" + bsd),
+            ("BSD-2-Clause", text["BSD-2-Clause"]), ("GPL-3.0", text["GPL-3.0"].replace("https:", "http:")),
+            ("GPL-2.0", text["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307"))]
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    found = licences.find_licences(docs, licences.known_digests(spark)).where("whole_text").collect()
+    assert {(r.doc_id, r.licence) for r in found} == {(i, name) for i, (name, _) in enumerate(rows)}
+
+
 def test_pipeline_stages_on_odd_rows(spark, docs, data_root):
     tables = os.path.join(data_root, "sf0.001")
     for _, stage in corpus_pipeline.STAGES[1:-1]:
