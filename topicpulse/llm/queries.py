@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicpulse.llm import exact, licences, near, packing, quality, repeats, tokens, toxicity, vectors, warc
+from topicpulse.llm import exact, html, licences, near, packing, quality, repeats, tokens, toxicity, vectors, warc
 from topicpulse.session import new_run_dir
 from topicpulse.sources.tables import read_table
 
@@ -77,3 +77,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licences that each document is or names."""
     return licences.find_licences(read_table(spark, tables_dir, "documents"), licences.known_digests(spark))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page, and its length in characters."""
+    return html.main_texts(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
