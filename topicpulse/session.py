@@ -8,6 +8,8 @@ storage on a cluster. Each run takes a fresh sub-folder, so reruns never collide
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -61,3 +63,19 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` at the shared folder so ``DataFrame.checkpoint`` can cut lineage."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{work_root(spark)}/topicpulse/lineage")
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, each query's shuffle files go as soon as the query has ended.
+
+    Otherwise they stay until the driver happens to collect its garbage. Jobs that checkpoint many
+    steps would pile up the files of all of them: with many partitions, several small files for each task.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
