@@ -291,6 +291,18 @@ def test_pipeline_compares_runs_of_five_words(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, rows, "").collect()} == {1, 2}
 
 
+def test_exact_stage_keeps_one_of_equal_rows(spark):
+    rows = spark.createDataFrame([(1, "a b"), (1, "a b"), (1, "other"), (2, "a  b"), (None, "c"), (None, "c"), (3, None), (4, "")], "doc_id long, text string")
+    left = corpus_pipeline.drop_exact_duplicates(spark, rows, "").collect()
+    assert sorted(map(str, left)) == sorted(map(str, rows.where("text in ('a b', 'other', 'c') or doc_id = 3").distinct().collect()))
+
+
+def test_cuts_lose_broken_characters_only(spark):
+    texts = {"plain": "plain".encode(), "own \uFFFD stays": "own \uFFFD stays".encode(), "\0": b"\0", "\x001\x000": b"\x001\x000", "a\uFFFDb": b"a\xef\xbf\xbd\xa9\xc3b"}
+    rows = spark.createDataFrame([(k, bytearray(v)) for k, v in texts.items()], "want string, text binary")
+    assert all(r.got == r.want for r in rows.select("want", corpus_pipeline.without_broken_characters(F.col("text").cast("string")).alias("got")).collect())
+
+
 def test_slices_cover_all_rows():
     import pyarrow as pa
 
