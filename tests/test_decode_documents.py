@@ -20,9 +20,16 @@ VALUES = [
     b'{"text": "caf\xe8"}',
     b'  {"text": "spazi", "entities": {"hashtags": [{"text": "A"}, {"text": 3}, {"indices": [1]}]}}',
     b'{"text": "x", "entities": "none", "ingest_ts": "2019-09-16T00:32:05.167951Z"}',
+    b'{"text": "a", "zz": NaN}',
+    b'{"text": "a", "text": "b", "zz": {"k": 1, "k": 2}}',
+    b'{"text": "a"}]', b'{"text": "a"}],{}', b'{"text": "a"},{"text": "b"}', b'null', b'',
 ]
 
 
+def not_json(constant: str):
+    raise ValueError(constant)
+
+
 def expected(value: bytes):
     """Independent decoding with Python's json module."""
     try:
@@ -30,7 +37,7 @@ def expected(value: bytes):
     except UnicodeDecodeError:
         return "malformed", None
     try:
-        obj = json.loads(s)
+        obj = json.loads(s, parse_constant=not_json)
     except ValueError:
         return "malformed", None
     if not isinstance(obj, dict):

@@ -89,6 +89,32 @@ def test_live_boards_stream_equals_one_batch(spark):
     assert authors == ["zeno", "anna", "anna", "anna"]
 
 
+def test_boards_of_silent_topics_are_emptied(spark):
+    """The clock goes on while no message comes: after 15 minutes nothing is left on the boards."""
+    topics = Topics.from_table(config_df(spark))
+    stop = spark.createDataFrame([("il",)], "word string")
+    root = tempfile.mkdtemp(prefix="idle-")
+    land(spark, f"{root}/src", batches()[:1])
+    left = []
+    for step, now in enumerate([utc(2019, 9, 16, 10, 14, 59), utc(2019, 9, 16, 10, 15, 12)]):
+        spark.createDataFrame([(now,)], "now timestamp").coalesce(1).write.parquet(f"{root}/clock/part={step}")
+        posts = valid_posts(decode_messages(messages_stream(spark, f"{root}/src")), ["timestamp"])
+        clock = spark.readStream.schema("now timestamp").parquet(f"{root}/clock")
+        await_all([lb.start_live_boards(posts, stop, topics, f"{root}/out", f"{root}/ck", CATCH_UP, clock=clock)])
+        left.append(lb.read_snapshot(spark, f"{root}/out").select("category").distinct().count())
+    assert left == [2, 0]
+
+
+def test_newest_minute_sums_all_batches_of_its_day(spark):
+    root = tempfile.mkdtemp(prefix="newest-")
+    land(spark, f"{root}/src", [[message("Sport", utc(2019, 9, 17, 10, 0, 1), 1)], [message("Sport", utc(2019, 9, 16, 10, 0, 2), 2)],
+                                [message("Sport", utc(2019, 9, 17, 10, 0, 3), 3), message("Musica", utc(2019, 9, 17, 10, 0, 59), 4)]])
+    posts = valid_posts(decode_messages(messages_stream(spark, f"{root}/src")), ["timestamp"])
+    await_all([mv.start_arrival_volume(posts, f"{root}/out", f"{root}/ck", CATCH_UP)])
+    snapshot = spark.read.parquet(f"{root}/out/{mv.SNAPSHOT_TABLE}").collect()
+    assert [(r["label_day"], r["label_time"], r["posts_Sport"], r["posts_Musica"]) for r in snapshot] == [("17/09/2019", "12:01", 2, 1)]
+
+
 def test_minute_volume_closes_minutes_once(spark):
     root = tempfile.mkdtemp(prefix="minutes-")
     land(spark, f"{root}/src", batches()[:2])

@@ -6,47 +6,38 @@ All are built-in Spark expressions (``translate``, ``regexp_replace``, ``split``
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Latin letters that do not decompose in Unicode but carry a stroke or bar.
-STROKE_LETTERS = {"ø": "o", "Ø": "O", "đ": "d", "Đ": "D", "ł": "l", "Ł": "L", "ħ": "h", "Ħ": "H", "ŧ": "t", "Ŧ": "T"}
-# Ligatures, sharp s and the ellipsis, which fold to several characters.
+# Letters that fold to several characters, and the ellipsis.
 MULTI_CHAR_FOLDS = {"ß": "ss", "ẞ": "SS", "æ": "ae", "Æ": "AE", "œ": "oe", "Œ": "OE", "…": "..."}
 # Unicode blocks of accented Latin letters: Latin-1 Supplement, Extended-A and -B, Extended Additional.
 LATIN_BLOCKS = ((0x00C0, 0x024F), (0x1E00, 0x1EFF))
+MARKED_LETTER = re.compile("LATIN (SMALL|CAPITAL) LETTER (AE|[A-Z]) WITH ")
+COMBINED_MARKS = r"(?<=\p{IsLatin})[\u0300-\u036F]+"
 
 
 @lru_cache(maxsize=1)
 def latin_fold_table() -> tuple[str, str]:
-    """Source and target strings for ``translate``: every accented Latin letter to its base letter.
+    """Source and target strings for ``translate``: every Latin letter with a mark to the letter without it.
 
-    Built by rule from Unicode canonical decomposition: a letter whose decomposition is an
-    ASCII letter followed only by combining marks folds to that ASCII letter.
+    Unicode names these letters after their base ("o with stroke and acute"); that of æ is folded later.
     """
     src, dst = [], []
     for lo, hi in LATIN_BLOCKS:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            if not unicodedata.category(ch).startswith("L"):
-                continue
-            nfd = unicodedata.normalize("NFD", ch)
-            base, marks = nfd[0], nfd[1:]
-            if marks and base.isascii() and base.isalpha() and all(unicodedata.category(m) == "Mn" for m in marks):
+        for ch in map(chr, range(lo, hi + 1)):
+            named = MARKED_LETTER.match(unicodedata.name(ch, ""))
+            if named:
+                base = {"AE": "Æ"}.get(named[2], named[2])
                 src.append(ch)
-                dst.append(base)
-    for ch, base in STROKE_LETTERS.items():
-        src.append(ch)
-        dst.append(base)
+                dst.append(base if named[1] == "CAPITAL" else base.lower())
     return "".join(src), "".join(dst)
 
 
-COMBINED_MARKS = r"(?<=[A-Za-z])[\u0300-\u036F]+"
-
-
 def fold_to_ascii(col: Column) -> Column:
     """Strip diacritics from Latin letters, whether part of the letter's character or combined with it."""
     src, dst = latin_fold_table()
@@ -69,7 +60,7 @@ def select_text(raw: DataFrame) -> DataFrame:
 
 
 # Cleaning steps for word counting, applied in this order after lower-casing and padding.
-TCO_LINK = r"https://t\.co/[0-z]*"   # shortened links; [0-z] is the ASCII range 48-122
+TCO_LINK = r"https://t[^\n]co/[0-z]*"  # shortened links, with any character for the dot; [0-z] is the ASCII range 48-122
 MENTION = r"@[0-z]*"                 # mentions, with the same character range
 SINGLE_CHAR = r" [0-z] "             # a lone character between spaces (non-overlapping)
 NON_WORD = r"[^\p{L}\p{N}_]"         # anything but a Unicode letter, number or underscore

@@ -1,7 +1,7 @@
 """SQL fragments for text cleaning, tokens and hashtags (DuckDB dialect)."""
 
 CLEAN_SQL = (r"regexp_replace(regexp_replace(regexp_replace(regexp_replace(regexp_replace("
-             r"' ' || lower(text) || ' ', 'https://t\.co/[0-z]*', ' ', 'g'), '@[0-z]*', ' ', 'g'), "
+             r"' ' || lower(text) || ' ', 'https://t[^\n]co/[0-z]*', ' ', 'g'), '@[0-z]*', ' ', 'g'), "
              r"' [0-z] ', ' ', 'g'), '[^\p{L}\p{N}_]', ' ', 'g'), ' {2,}', ' ', 'g')")
 
 TOKENS_CTE = f"""

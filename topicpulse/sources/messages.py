@@ -44,17 +44,16 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     """Messages with their typed post fields and a ``reason`` (null when the message is valid).
 
     Keeps the message's own columns (``topic``, ``timestamp``...) and adds ``value_text``,
-    the value as text with invalid UTF-8 bytes replaced by U+FFFD. Each value is parsed once
-    by ``from_json``. A value counts as an object only if, put in brackets, it is a JSON list of one
-    object: so text behind it, a second value or single quotes make it malformed.
+    the value as text with invalid UTF-8 bytes replaced by U+FFFD. Each value is parsed once, as the first
+    of a list of two objects: text behind it or a second value makes another list, and so is malformed,
+    as are single quotes and NaN. A key may come twice; its last value counts.
     """
     raw = F.col(value_col).cast("string")
-    listed = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), "array<variant>", {"allowSingleQuotes": "false"})
-    is_object = F.coalesce(F.is_valid_utf8(raw) & (F.array_size(listed) == 1)
-                           & F.schema_of_variant(F.get(listed, F.lit(0))).startswith("OBJECT"), F.lit(False))
+    listed = F.from_json(F.concat(F.lit("["), raw, F.lit(",{}]")), T.ArrayType(_parse_schema()),
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     keep = [c for c in messages.columns if c not in POST_COLUMNS]
-    staged = messages.select(*keep, raw.alias("_raw"), is_object.alias("_object")) \
-        .select(*keep, "_raw", "_object", F.when(F.col("_object"), F.from_json("_raw", _parse_schema())).alias("_j"))
+    own = F.when(F.is_valid_utf8("_raw") & (F.array_size("_listed") == 2), F.get("_listed", F.lit(0)))
+    staged = messages.select(*keep, raw.alias("_raw"), listed.alias("_listed")).select(*keep, "_raw", own.alias("_j"))
     fields = []
     for f in POST.fields:
         x = F.col(f"_j.{f.name}")
@@ -67,7 +66,7 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
         else:
             fields.append(_string(x).alias(f.name))
     text_ok = F.coalesce(F.schema_of_variant(F.col("_j.text")) == "STRING", F.lit(False))
-    reason = F.when(~F.col("_object"), F.lit(MALFORMED)).when(~text_ok, F.lit(NO_TEXT))
+    reason = F.when(F.col("_j").isNull(), F.lit(MALFORMED)).when(~text_ok, F.lit(NO_TEXT))
     return staged.select(*keep, F.make_valid_utf8(F.col("_raw")).alias("value_text"), reason.alias("reason"), *fields)
 
 

@@ -10,7 +10,6 @@ table is overwritten (an empty window gives empty boards, never the previous one
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +20,7 @@ from topicpulse.operators import boards as bd
 from topicpulse.operators import words as w
 from topicpulse.operators.ranking import top_k
 from topicpulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane_start, panes_to_windows, sliding_sums
+from topicpulse.streaming.common import newest_seen
 
 WORD_PANES = "word_panes"
 HASHTAG_PANES = "hashtag_panes"
@@ -44,9 +44,12 @@ def pane_day(col: F.Column) -> F.Column:
 
 
 def write_panes(df: DataFrame, out_root: str, table: str, batch_id: int) -> None:
-    """Store one batch's pane partials, one file per day sorted by pane; rerunning the batch replaces them."""
+    """Store one batch's pane partials, sorted by pane; rerunning the batch replaces them.
+
+    Rows of a day are brought together, and large days split, by what the batch turns out to hold.
+    """
     df.withColumn("pane_day", pane_day(F.col("pane"))).withColumn("batch_id", F.lit(batch_id).cast("long")) \
-        .repartition("pane_day").sortWithinPartitions("pane") \
+        .hint("rebalance", F.col("pane_day")).sortWithinPartitions("pane") \
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("pane_day", "batch_id").parquet(f"{out_root}/{table}")
 
@@ -114,9 +117,15 @@ def snapshot_end(max_ts: F.Column) -> F.Column:
 
 
 def start_live_boards(posts: DataFrame, stop_words: DataFrame, topics: Topics, out_root: str, checkpoint: str,
-                      trigger: dict, ts: str = "timestamp") -> StreamingQuery:
-    """Run the pane writer and snapshot publisher over a stream of post rows carrying ``ts``."""
+                      trigger: dict, ts: str = "timestamp", clock: DataFrame | None = None) -> StreamingQuery:
+    """Run the pane writer and snapshot publisher over a stream of post rows carrying ``ts``.
+
+    ``clock`` is a stream of instants, such as ``wall_clock``. With it the boards are renewed while no
+    post comes, so those of a silent topic are empty after 15 minutes.
+    """
     spark = posts.sparkSession
+    if clock is not None:
+        posts = posts.unionByName(clock.select(clock.columns[0]).toDF(ts), allowMissingColumns=True)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -132,23 +141,20 @@ def start_live_boards(posts: DataFrame, stop_words: DataFrame, topics: Topics, o
     return posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """The current time as a stream, one instant a second."""
+    return spark.readStream.format("rate").option("rowsPerSecond", "1").load().select("timestamp")
+
+
 def publish_snapshot(spark: SparkSession, out_root: str, topics: Topics, batch_newest_us: int | None = None) -> None:
     """Overwrite the snapshot with the boards of the newest window seen so far.
 
     The newest pane is tracked in a one-row table beside the panes, so each trigger reads
     only the last window's day partitions, not the whole pane history.
     """
-    marker = f"{out_root}/{NEWEST_PANE}"
-    try:
-        known = spark.read.schema("newest_us bigint").parquet(marker).first()
-    except AnalysisException:
-        known = None
-    candidates = [v for v in (batch_newest_us, known[0] if known else None) if v is not None]
-    if not candidates:
+    newest = newest_seen(spark, f"{out_root}/{NEWEST_PANE}", batch_newest_us)
+    if newest is None:
         return
-    newest = max(candidates)
-    if known is None or newest != known[0]:
-        spark.createDataFrame([(newest,)], "newest_us bigint").write.mode("overwrite").parquet(marker)
     end = snapshot_end(F.timestamp_micros(F.lit(newest)))
     since = end - F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
     words, tags, authors = (read_panes(spark, out_root, t, since) for t in (WORD_PANES, HASHTAG_PANES, AUTHOR_PANES))

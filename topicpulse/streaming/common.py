@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -45,3 +46,16 @@ def final_watermark(query: StreamingQuery) -> str | None:
     """The event-time watermark the query reached (ISO-8601), if it has one."""
     progress = query.lastProgress or {}
     return (progress.get("eventTime") or {}).get("watermark")
+
+
+def newest_seen(spark: SparkSession, marker: str, batch_newest: int | None) -> int | None:
+    """The greatest number that any batch has brought, kept in a table of one row at ``marker``."""
+    try:
+        known = spark.read.schema("newest bigint").parquet(marker).first()
+    except AnalysisException:
+        known = None
+    candidates = [v for v in (batch_newest, known[0] if known else None) if v is not None]
+    newest = max(candidates, default=None)
+    if newest is not None and (known is None or newest != known[0]):
+        spark.createDataFrame([(newest,)], "newest bigint").write.mode("overwrite").parquet(marker)
+    return newest

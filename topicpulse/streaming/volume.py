@@ -1,8 +1,8 @@
 """Minute volume streams: four-topic posts and hashtag rows per minute.
 
 Minutes of *arrival* count every message, in whatever order files land: each micro-batch stores
-its own partial counts under its batch id (a retried batch overwrites its own folder, so nothing is
-stored twice), readers sum them, and the snapshot of the newest minute is renewed each time.
+its own partial counts by day under its batch id (a retried batch overwrites its own folders, so nothing is
+stored twice), readers sum them, and the snapshot of the newest minute is renewed from that minute's day.
 
 Minutes of *event time* allow for lateness: a watermarked tumbling-window aggregation emits
 each minute once, when the watermark passes its end, and stores it in the same way.
@@ -10,17 +10,19 @@ each minute once, when the watermark passes its end, and stores it in the same w
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from topicpulse.config import VECTOR_TOPICS
 from topicpulse.operators.volume import topic_vector_aggs, with_labels
+from topicpulse.streaming.common import newest_seen
 
 ALLOWANCE = "30 seconds"
 POSTS_TABLE = "minute_posts"
 HASHTAGS_TABLE = "minute_hashtags"
 SNAPSHOT_TABLE = "minute_snapshot"
+NEWEST_MINUTE = "newest_minute"
 
 VECTOR_COLUMNS = ([f"posts_{t}" for t in VECTOR_TOPICS] + [f"hashtags_{t}" for t in VECTOR_TOPICS])
 
@@ -48,6 +50,18 @@ def newest_minute(vectors: DataFrame) -> DataFrame:
     return vectors.orderBy(F.desc("window_end")).limit(1)
 
 
+def minute_day(window_end: Column) -> Column:
+    return F.floor(F.unix_seconds(window_end) / F.lit(86400)).cast("long")
+
+
+def write_minutes(vectors: DataFrame, out_root: str, batch_id: int) -> None:
+    """Store a batch's minutes in one small file for each table and day; rerunning the batch replaces them."""
+    for table, layout in ((POSTS_TABLE, posts_layout), (HASHTAGS_TABLE, hashtags_layout)):
+        layout(vectors).withColumn("day", minute_day(F.col("window_end"))).withColumn("batch_id", F.lit(batch_id).cast("long")) \
+            .hint("rebalance", F.col("day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("day", "batch_id").parquet(f"{out_root}/{table}")
+
+
 def start_minute_volume(posts: DataFrame, out_root: str, checkpoint: str, trigger: dict, ts: str = "timestamp",
                         allowance: str = ALLOWANCE) -> StreamingQuery:
     """Run the minute aggregation on a stream of post rows carrying ``ts``."""
@@ -56,8 +70,7 @@ def start_minute_volume(posts: DataFrame, out_root: str, checkpoint: str, trigge
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            posts_layout(batch).write.mode("overwrite").parquet(f"{out_root}/{POSTS_TABLE}/batch_id={batch_id}")
-            hashtags_layout(batch).write.mode("overwrite").parquet(f"{out_root}/{HASHTAGS_TABLE}/batch_id={batch_id}")
+            write_minutes(batch, out_root, batch_id)
             if not batch.isEmpty():
                 newest_minute(batch).write.mode("overwrite").parquet(f"{out_root}/{SNAPSHOT_TABLE}")
         finally:
@@ -72,30 +85,36 @@ def start_arrival_volume(posts: DataFrame, out_root: str, checkpoint: str, trigg
     def write(batch: DataFrame, batch_id: int) -> None:
         vectors = minute_vectors(batch, ts).persist()
         try:
-            posts_layout(vectors).write.mode("overwrite").parquet(f"{out_root}/{POSTS_TABLE}/batch_id={batch_id}")
-            hashtags_layout(vectors).write.mode("overwrite").parquet(f"{out_root}/{HASHTAGS_TABLE}/batch_id={batch_id}")
+            write_minutes(vectors, out_root, batch_id)
+            in_batch = vectors.agg(F.max(F.unix_seconds("window_end"))).first()[0]
         finally:
             vectors.unpersist()
-        newest_minute(read_vectors(batch.sparkSession, out_root)).write.mode("overwrite").parquet(f"{out_root}/{SNAPSHOT_TABLE}")
+        newest = newest_seen(batch.sparkSession, f"{out_root}/{NEWEST_MINUTE}", in_batch)
+        if newest is not None:
+            minute = read_vectors(batch.sparkSession, out_root, F.timestamp_seconds(F.lit(newest)))
+            minute.write.mode("overwrite").parquet(f"{out_root}/{SNAPSHOT_TABLE}")
 
     return posts.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def read_vectors(spark: SparkSession, out_root: str) -> DataFrame:
-    """The stored posts and hashtags of each minute, all partial counts summed."""
+def read_vectors(spark: SparkSession, out_root: str, window_end: Column | None = None) -> DataFrame:
+    """The stored posts and hashtags of each minute, all partial counts summed; of one minute, if its end is given."""
     keys = ["window_end", "label_day", "label_time"]
-    parts = read_minutes(spark, out_root, POSTS_TABLE).select(*keys, *[F.col(t).alias(f"posts_{t}") for t in VECTOR_TOPICS],
-                                                              *[F.lit(0).cast("long").alias(f"hashtags_{t}") for t in VECTOR_TOPICS])
-    tags = read_minutes(spark, out_root, HASHTAGS_TABLE).select(*keys, *[F.lit(0).cast("long").alias(f"posts_{t}") for t in VECTOR_TOPICS],
-                                                                *[F.col(t).alias(f"hashtags_{t}") for t in VECTOR_TOPICS])
-    return parts.unionByName(tags).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in VECTOR_COLUMNS])
+    none = F.lit(0).cast("long")
+    posts, tags = (read_minutes(spark, out_root, table, window_end) for table in (POSTS_TABLE, HASHTAGS_TABLE))
+    both = posts.select(*keys, *[F.col(t).alias(f"posts_{t}") for t in VECTOR_TOPICS], *[none.alias(f"hashtags_{t}") for t in VECTOR_TOPICS]) \
+        .unionByName(tags.select(*keys, *[none.alias(f"posts_{t}") for t in VECTOR_TOPICS], *[F.col(t).alias(f"hashtags_{t}") for t in VECTOR_TOPICS]))
+    return both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in VECTOR_COLUMNS])
 
 
-def read_minutes(spark: SparkSession, out_root: str, table: str) -> DataFrame:
-    """A stored minute table (closed minutes), without the batch id."""
+def read_minutes(spark: SparkSession, out_root: str, table: str, window_end: Column | None = None) -> DataFrame:
+    """A stored minute table (closed minutes), without its partition columns; a given minute is read from its day only."""
     schema = ("window_end timestamp, label_day string, label_time string, "
-              + ", ".join(f"{t} bigint" for t in VECTOR_TOPICS) + ", batch_id bigint")
-    return spark.read.schema(schema).parquet(f"{out_root}/{table}").drop("batch_id")
+              + ", ".join(f"{t} bigint" for t in VECTOR_TOPICS) + ", day bigint, batch_id bigint")
+    minutes = spark.read.schema(schema).parquet(f"{out_root}/{table}")
+    if window_end is not None:
+        minutes = minutes.where((F.col("day") == minute_day(window_end)) & (F.col("window_end") == window_end))
+    return minutes.drop("day", "batch_id")
 
 
 def open_minutes(posts: DataFrame, ts: str, watermark: str | None) -> DataFrame:
