@@ -55,6 +55,22 @@ def boards(posts: DataFrame, stop_words: DataFrame, topics: Topics, by: list[str
         .unionByName(author_board(posts, by, topics))
 
 
+def board_churn(counts: DataFrame, topics: Topics, window: int) -> DataFrame:
+    """(category, window_start, entered, dropped, stayed) for word counts in consecutive windows of ``window`` seconds.
+
+    Every word on a board is sent to its own window and to the next, where it was on the old board. A window
+    without words thus empties the board, and no window has to be joined with another.
+    """
+    start = F.unix_seconds("window_start")
+    board = word_board(counts.where(F.col("category").isin(topics.names)), ["category", "window_start"], topics)
+    sides = F.array(F.struct(start.alias("start"), F.lit(1).alias("new"), F.lit(0).alias("old")),
+                    F.struct((start + window).alias("start"), F.lit(0).alias("new"), F.lit(1).alias("old")))
+    words = board.select("category", "item", F.inline(sides)).groupBy("category", "start", "item").agg(F.sum("new").alias("new"), F.sum("old").alias("old"))
+    return words.groupBy("category", F.timestamp_seconds("start").alias("window_start")).agg(
+        F.count_if(F.col("old") == 0).alias("entered"), F.count_if(F.col("new") == 0).alias("dropped"),
+        F.count_if((F.col("old") == 1) & (F.col("new") == 1)).alias("stayed"))
+
+
 ENTRY_TYPE = "array<struct<rank:int,item:string,value:bigint>>"
 
 

@@ -130,14 +130,18 @@ def approx_vocabulary(words_df: DataFrame, by: list[str], rsd: float = 0.01) ->
     return words_df.groupBy(*by).agg(F.approx_count_distinct("word", rsd).cast("double").alias("words"))
 
 
+# Items in a sketch of frequent words. Its counts are off by less than a word in 9,000 of the group.
+SKETCH_ITEMS = 20_000
+
+
 def frequent_words(words_df: DataFrame, by: list[str], share: float = 0.01) -> DataFrame:
-    """Words that make up at least ``share`` of their group's word occurrences, with counts.
+    """Words that make up about ``share`` of their group's word occurrences or more, with approximate counts.
 
-    Counts are exact. Group totals come from a separate aggregation with one row per group;
-    adaptive execution measures that stage and joins it back as a broadcast, so a group's
-    words are never gathered into one task.
+    Every word of that share is there, and none below nine tenths of it. Each task keeps one sketch of
+    bounded size for each group, and only these are shuffled and merged, however many words there are.
     """
-    counts = word_counts(words_df, by)
-    totals = counts.groupBy(*by).agg(F.sum("count").alias("total"))
-    return counts.join(totals, by).where(F.col("count") >= F.col("total") * F.lit(share)) \
+    least = 0.95 * share
+    top = F.expr(f"approx_top_k(word, {int(1 / least) + 1}, {SKETCH_ITEMS})")
+    return words_df.groupBy(*by).agg(top.alias("top"), F.count(F.lit(1)).alias("total")) \
+        .select(*by, "total", F.inline("top").alias("word", "count")).where(F.col("count") >= F.col("total") * F.lit(least)) \
         .select(*by, "word", "count")

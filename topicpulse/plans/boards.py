@@ -10,7 +10,7 @@ from topicpulse.functions.text import extract_hashtags
 from topicpulse.operators import boards as bd
 from topicpulse.operators import words as w
 from topicpulse.operators.ranking import top_k
-from topicpulse.operators.windows import as_of_range, pane_start, sliding_sums
+from topicpulse.operators.windows import WINDOW_SECONDS, as_of_range, pane_start, sliding_sums
 from topicpulse.plans.sqlparts_text import HASHTAGS_CTE, TOKENS_CTE
 from topicpulse.sources.tables import Tables
 
@@ -126,3 +126,26 @@ r AS (SELECT *, current - previous AS growth,
 SELECT r.category, r.rank::INT AS rank, r.hashtag, r.current, r.previous, r.growth
 FROM r JOIN topic_config t USING (category) WHERE r.rank <= t.top_hashtags
 """
+
+
+def board_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each topic's top words enter, leave or stay on the board from one quarter of an hour to the next."""
+    t = Tables(spark, tables_dir)
+    posts = t.post_archive.where(F.col("ingest_ts").isNotNull()).withColumn("window_start", F.window("ingest_ts", "15 minutes").start)
+    by = ["category", "window_start"]
+    counts = w.word_counts(w.words(posts, t.stop_words, by), by)
+    return bd.board_churn(counts, Topics.from_table(t.topic_config), WINDOW_SECONDS)
+
+
+BOARD_CHURN_SQL = f"""
+WITH {TOKENS_CTE},
+c AS (SELECT category, time_bucket(INTERVAL 15 MINUTE, ingest_ts) AS ws, word, count(*) AS n FROM words WHERE ingest_ts IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY category, ws ORDER BY n DESC, word) AS rank FROM c),
+b AS (SELECT r.category, r.ws, r.word FROM r JOIN topic_config t USING (category) WHERE r.rank <= t.top_words),
+j AS (SELECT coalesce(x.category, y.category) AS category, coalesce(x.ws, y.ws) AS window_start, x.word AS new, y.word AS old
+      FROM b x FULL JOIN (SELECT category, ws + INTERVAL 15 MINUTE AS ws, word FROM b) y
+        ON x.category = y.category AND x.ws = y.ws AND x.word = y.word)
+SELECT category, window_start, count(*) FILTER (WHERE old IS NULL) AS entered, count(*) FILTER (WHERE new IS NULL) AS dropped,
+       count(*) FILTER (WHERE old IS NOT NULL AND new IS NOT NULL) AS stayed
+FROM j GROUP BY ALL
+"""

@@ -11,19 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicpulse.config import VECTOR_TOPICS, Topics
-from topicpulse.plans.sqlparts import MESSAGES_CTE, POST_COLUMNS_SQL
+from topicpulse.plans.engagement import influencer_report
+from topicpulse.plans.sqlparts import MESSAGES_CTE, NEWEST_OBSERVATION_CTE, POST_COLUMNS_SQL, influencers_sql
 from topicpulse.plans.sqlparts_text import CLEAN_SQL
 from topicpulse.schemas import POST_COLUMNS
 from topicpulse.sources.messages import decode_messages, valid_posts
-from topicpulse.sources.tables import Tables, read_table, stream_table
+from topicpulse.sources.subscription import subscribe
+from topicpulse.sources.tables import Tables, read_table, stream_path, stream_table
 from topicpulse.streaming import archive as arc
 from topicpulse.streaming import boards as lb
 from topicpulse.streaming import dedup as dd
 from topicpulse.streaming import feed as fd
+from topicpulse.streaming import influencers as inf
 from topicpulse.streaming import volume as mv
 from topicpulse.streaming.common import CATCH_UP, RunFolders, await_all, final_watermark
 
 LATE_AFTER_SECONDS = 30
+SUBSCRIBED_TOPICS = ("Sport", "Musica")
+SUBSCRIBED_SINCE = "2019-09-19T00:00:00Z"
 
 
 def _message_posts(spark, tables_dir, stream: bool) -> DataFrame:
@@ -72,6 +77,24 @@ def feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return valid_posts(decode_messages(fd.read_published(spark, run.out("topics")))).select(*POST_COLUMNS)
 
 
+def topic_subscription(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The messages of two topics from an instant on, as they were sent."""
+    run = RunFolders.fresh(spark, "topic_subscription")
+    messages = subscribe(spark, stream_path(tables_dir, "topic_messages"), list(SUBSCRIBED_TOPICS), SUBSCRIBED_SINCE, run.checkpoint("position"))
+    await_all([messages.writeStream.format("parquet").option("checkpointLocation", run.checkpoint("messages")).trigger(**CATCH_UP)
+              .start(run.out("messages"))])
+    return spark.read.schema(messages.schema).parquet(run.out("messages"))
+
+
+def influencer_live_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each post of an author on its topic's influencer report, announced once as it arrives."""
+    run = RunFolders.fresh(spark, "influencer_live_posts")
+    influencer_report(spark, tables_dir).write.parquet(run.out("report"))
+    posts = _message_posts(spark, tables_dir, stream=True)
+    await_all([inf.start_live_posts(posts, spark.read.parquet(run.out("report")), run.out("posts"), run.checkpoint("posts"), CATCH_UP)])
+    return inf.read_live_posts(spark, run.out("posts"))
+
+
 def _run_boards(spark, tables_dir):
     t = Tables(spark, tables_dir)
     topics = Topics.from_table(t.topic_config)
@@ -145,6 +168,17 @@ def event_time_minute_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TOPIC_ARCHIVE_SQL = f"WITH {MESSAGES_CTE} SELECT {POST_COLUMNS_SQL} FROM mposts"
 
+TOPIC_SUBSCRIPTION_SQL = """
+SELECT topic, "timestamp", value FROM topic_messages WHERE topic IN ('Sport', 'Musica') AND "timestamp" >= TIMESTAMPTZ '2019-09-19 00:00:00+00'
+"""
+
+INFLUENCER_LIVE_POSTS_SQL = f"""
+WITH {NEWEST_OBSERVATION_CTE}, {MESSAGES_CTE}, report AS ({influencers_sql('refreshed')})
+SELECT m.category, m.id_tweet, m.screen_name, min(m."timestamp") AS first_timestamp, any_value(r.followers) AS followers,
+       any_value(r.engagement_rate) AS engagement_rate, first(m.text ORDER BY m."timestamp", m.text) AS text
+FROM mposts m JOIN report r ON m.category = r.category AND m.screen_name = r.screen_name WHERE m.id_tweet IS NOT NULL GROUP BY ALL
+"""
+
 MESSAGE_REJECTS_SQL = f"""
 WITH {MESSAGES_CTE}
 SELECT topic, "timestamp", coalesce(s, decode(value)) AS value, reason FROM classified WHERE reason IS NOT NULL

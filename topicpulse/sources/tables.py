@@ -26,18 +26,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema: StructTy
     return reader.parquet(table_path(tables_dir, name))
 
 
+def stream_path(tables_dir: str, name: str) -> str:
+    """A table's path as a pattern, which streams list whether the table is one file or a folder of parts."""
+    return f"{tables_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: StructType | None = None,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """The same table as an append-only stream: files landing in the folder become micro-batches.
-
-    The table may be one file or a folder of parts: its path is given as a pattern, which
-    streams list either way.
-    """
+    """The same table as an append-only stream: files landing in the folder become micro-batches."""
     schema = schema or schemas.TABLES[name]
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]")
+    return reader.parquet(stream_path(tables_dir, name))
 
 
 def stream_folder(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
