@@ -71,67 +71,88 @@ def append_all(digests: Iterable[str], alone: bool, levels: int) -> Subtree:
     return open_runs[-1][0]
 
 
-def fold_blocks(nodes: DataFrame, levels: int) -> DataFrame:
-    """(tree, place, size, steps, top): each node's witness within its block and the digest of the block's top."""
-    size_of_block = CHILDREN ** levels
+def in_blocks(nodes: DataFrame, levels: int) -> DataFrame:
+    """The nodes (tree, place, size, digest, doc_id, copy) dealt out and sorted by blocks."""
+    return nodes.withColumn("block", F.floor(F.col("place") / CHILDREN ** levels)).repartition("tree", "block") \
+        .sortWithinPartitions("tree", "block", "place")
+
+
+def block_tops(nodes: DataFrame, levels: int) -> DataFrame:
+    """One node for each block of ``nodes``, at its place among its tree's blocks."""
+    leaves = CHILDREN ** levels
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows() -> Iterator[tuple]:
-            for (tree, _), block in runs(batches, 2):
-                _, _, places, sizes, digests = zip(*block)
-                top, witnesses = append_all(digests, sizes[0] <= size_of_block, levels)
-                yield from ((tree, place, size, steps, top) for place, size, steps in zip(places, sizes, witnesses))
+            for (tree, block), nodes in runs(batches, 2):
+                _, _, sizes, digests = zip(*nodes)
+                yield tree, block, -(-sizes[0] // leaves), append_all(digests, sizes[0] <= leaves, levels).digest
 
-        text = pa.struct([("before", pa.string()), ("after", pa.string())])
-        yield from batches_of(rows(), pa.schema([("tree", pa.string()), ("place", pa.int64()), ("size", pa.int64()),
-                                                 ("steps", pa.list_(text)), ("top", pa.string())]))
+        yield from batches_of(rows(), pa.schema([("tree", pa.string()), ("place", pa.int64()), ("size", pa.int64()), ("digest", pa.string())]))
 
-    blocks = nodes.select("tree", F.floor(F.col("place") / size_of_block).alias("block"), "place", "size", "digest")
-    return blocks.repartition("tree", "block").sortWithinPartitions("tree", "block", "place") \
-        .mapInArrow(run, f"tree string, place long, size long, steps {STEPS}, top string")
+    tops = in_blocks(nodes, levels).select("tree", "block", "size", "digest")
+    return tops.mapInArrow(run, "tree string, place long, size long, digest string") \
+        .withColumn("doc_id", F.lit(None).cast("long")).withColumn("copy", F.lit(None).cast("int"))
 
 
 def witnesses(nodes: DataFrame, crown: Callable[[DataFrame], DataFrame], levels: int) -> DataFrame:
-    """(tree, place, steps, subroot, root) for the nodes (tree, place, size, digest) of many trees.
+    """``nodes`` with ``steps``, ``subroot`` and ``root``, for the nodes of many trees.
 
-    ``crown`` takes the last node of every tree on towards a common root.
+    ``crown`` takes the last node of every tree on towards a common root. What is known of a block's top
+    is sent to its leaves' task ahead of them, so that whole witnesses are made there and needn't move.
     """
     if (nodes.agg(F.max("size")).first()[0] or 0) <= 1:
         return crown(nodes)
-    blocks, block = fold_blocks(nodes, levels), CHILDREN ** levels
-    tops = blocks.where(F.col("place") % block == 0).select(
-        "tree", F.floor(F.col("place") / block).alias("place"), F.ceil(F.col("size") / block).alias("size"), F.col("top").alias("digest"))
-    above = witnesses(tops.checkpoint(), crown, levels).select("tree", F.col("place").alias("block"), F.col("steps").alias("more"), "subroot", "root")
-    blocks = blocks.withColumn("block", F.floor(F.col("place") / block))
-    return join_same(blocks, above, ["tree", "block"]) \
-        .select("tree", "place", F.concat("steps", "more").alias("steps"), "subroot", "root")
+    above = witnesses(block_tops(nodes, levels).checkpoint(), crown, levels)
+    heads = above.select("tree", (F.col("place") * CHILDREN ** levels).alias("place"), "steps", "subroot", "root", F.lit(0).alias("node"))
+    both = in_blocks(nodes.withColumn("node", F.lit(1)).unionByName(heads, allowMissingColumns=True), levels) \
+        .sortWithinPartitions("tree", "block", "node", "place")
+    step = pa.struct([("before", pa.string()), ("after", pa.string())])
+    schema = pa.schema([("tree", pa.string()), ("place", pa.int64()), ("digest", pa.string()), ("doc_id", pa.int64()), ("copy", pa.int32()),
+                        ("steps", pa.list_(step)), ("subroot", pa.string()), ("root", pa.string())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> Iterator[tuple]:
+            for (tree, _), block in runs(batches, 2):
+                more, subroot, root = next(block)[-3:]
+                _, _, places, sizes, digests, ids, copies, *_ = zip(*block)
+                found = append_all(digests, sizes[0] <= CHILDREN ** levels, levels).witnesses
+                yield from ((tree, *node, steps + more, subroot, root) for *node, steps in zip(places, digests, ids, copies, found))
+
+        yield from batches_of(rows(), schema)
+
+    return both.select("tree", "block", "place", "size", "digest", "doc_id", "copy", "steps", "subroot", "root") \
+        .mapInArrow(run, f"tree string, place long, digest string, doc_id long, copy int, steps {STEPS}, subroot string, root string")
 
 
 def _root(nodes: DataFrame) -> DataFrame:
-    return nodes.select("tree", "place", F.array().cast(STEPS).alias("steps"), F.col("digest").alias("subroot"), F.col("digest").alias("root"))
+    return nodes.drop("size").withColumns({"steps": F.array().cast(STEPS), "subroot": F.col("digest"), "root": F.col("digest")})
 
 
 def _join_trees(nodes: DataFrame, levels: int) -> DataFrame:
     """Append the roots of all trees, in order of the trees' names, to one more tree."""
-    roots = nodes.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest")
-    roots = numbered(roots, ["tree"], [F.col("name").asc_nulls_first()])
-    above = witnesses(roots, _root, levels).select("place", "steps", "root")
-    return roots.join(above, "place").select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("place"), "steps",
-                                             F.col("digest").alias("subroot"), "root")
+    roots = numbered(nodes.select(F.lit("").alias("tree"), F.col("tree").alias("name"), "digest", "doc_id", "copy"),
+                     ["tree"], [F.col("name").asc_nulls_first()])
+    above = witnesses(roots.drop("name"), _root, levels).select("place", "steps", "root")
+    return roots.join(above, "place").select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("place"), "digest", "doc_id", "copy",
+                                             "steps", F.col("digest").alias("subroot"), "root")
+
+
+def with_copies(docs: DataFrame) -> DataFrame:
+    """(doc_id, digest, copy and source as tree): rows that repeat a doc_id are numbered in order of their digests."""
+    leaves = docs.select(F.col("source").cast("string").alias("tree"), F.col("doc_id").cast("long").alias("doc_id"), leaf().alias("digest"))
+    return leaves.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("digest")))
 
 
 def build_manifest(docs: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """(doc_id, leaf, subroot, root, steps) for every row; ``steps`` holds its siblings, level by level up to the root.
+    """(doc_id, copy, leaf, subroot, root, steps) for every row; ``steps`` holds its siblings, level by level up to the root.
 
     A null is a value of its own, as source (its documents form the first tree) and elsewhere. Rows that
-    repeat a doc_id follow each other by digest. An empty table gives an empty manifest. Texts of any
-    length are digested whole where they are read; columns other than ``FIELDS`` are ignored.
+    repeat a doc_id follow each other by digest, and ``copy`` numbers them. An empty table gives an empty manifest.
+    Texts of any length are digested whole where they are read; columns other than ``FIELDS`` are ignored.
     """
-    leaves = docs.select(F.col("source").cast("string").alias("tree"), "doc_id", leaf().alias("digest"))
-    leaves = numbered(leaves, ["tree"], [F.col("doc_id").asc_nulls_first(), F.col("digest").asc()])
-    proofs = witnesses(leaves, lambda roots: _join_trees(roots, levels), levels)
-    return join_same(leaves, proofs, ["tree", "place"]) \
-        .select("doc_id", F.col("digest").alias("leaf"), "subroot", "root", "steps")
+    leaves = numbered(with_copies(docs), ["tree"], [F.col("doc_id").asc_nulls_first(), F.col("digest").asc()])
+    return witnesses(leaves, lambda roots: _join_trees(roots, levels), levels) \
+        .select("doc_id", "copy", F.col("digest").alias("leaf"), "subroot", "root", "steps")
 
 
 def siblings() -> Column:
@@ -145,10 +166,7 @@ def verify(docs: DataFrame, manifest: DataFrame) -> DataFrame:
     Rows that repeat a doc_id are matched in order of their digests. A document that is missing now is
     not verified and has no folded root; documents that the manifest lacks are ignored.
     """
-    now = docs.select("doc_id", leaf().alias("leaf_now"))
-    now = now.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("leaf_now")))
-    known = manifest.withColumn("copy", F.row_number().over(Window.partitionBy("doc_id").orderBy("leaf")))
-    both = join_same(known, now, ["doc_id", "copy"], "left").drop("copy")
+    now = with_copies(docs).select("doc_id", "copy", F.col("digest").alias("leaf_now"))
     folded = F.aggregate("steps", F.col("leaf_now"), lambda node, s: F.sha2(F.concat(s["before"], node, s["after"]), 256))
-    return both.withColumn("folded_root", folded).drop("leaf_now") \
+    return join_same(manifest, now, ["doc_id", "copy"], "left").withColumn("folded_root", folded).drop("leaf_now") \
         .withColumn("verified", F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False)))
