@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from topicpulse.llm.places import batches_of, numbered, runs
+from topicpulse.session import new_run_dir
 
 BREAK = "\n\n"  # between blocks
 PAGES = 64  # cut at a time
@@ -106,7 +107,7 @@ class Blocks(HTMLParser):
             self.text.append(data)
 
 
-def shared_lines(a: list[str], b: list[str]) -> tuple[list[int], list[int]]:
+def shared_lines(a: list, b: list) -> tuple[list[int], list[int]]:
     """The positions of a longest common subsequence in both lists.
 
     Rows of the usual table are single integers with a bit for each line of ``b``, zero where the length grows.
@@ -130,9 +131,9 @@ def shared_lines(a: list[str], b: list[str]) -> tuple[list[int], list[int]]:
     return [i for i, _ in reversed(found)], [j for _, j in reversed(found)]
 
 
-def growth(a: list[str], b: list[str], last: bool = False) -> list[int]:
+def growth(a: list, b: list, last: bool = False) -> list[int]:
     """Per line of ``a`` so far, the places in ``b`` at which the common subsequence does not grow, as bits."""
-    places: dict[str, int] = {}
+    places: dict = {}
     for j, line in enumerate(b):
         places[line] = places.get(line, 0) | 1 << j
     row = full = (1 << len(b)) - 1
@@ -146,7 +147,7 @@ def growth(a: list[str], b: list[str], last: bool = False) -> list[int]:
     return table
 
 
-def lengths(a: list[str], b: list[str]) -> list[int]:
+def lengths(a: list, b: list) -> list[int]:
     """The length of the longest common subsequence of ``a`` and every beginning of ``b``."""
     bits = f"{growth(a, b, last=True)[-1]:0{len(b)}b}"[::-1]
     return [0, *accumulate(bit == "0" for bit in bits[:len(b)])]
@@ -155,7 +156,7 @@ def lengths(a: list[str], b: list[str]) -> list[int]:
 def cut_blocks(pages: DataFrame) -> DataFrame:
     """(page_id, url, version, blocks): the blocks of each page that its markup does not rule out."""
     pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    pages = pages.withColumn("version", F.sha2(F.to_json(F.struct("page_id", "url", F.sha2("html", 256))), 256))
+    pages = pages.withColumn("version", F.unhex(F.sha2(F.to_json(F.struct("page_id", "url", F.sha2("html", 256))), 256)))
     kind = pa.list_(pa.struct([("text", pa.string()), ("kind", pa.string())]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +167,7 @@ def cut_blocks(pages: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*map(part.column, ("page_id", "url", "version")), pa.array(found, kind)],
                                                  ["page_id", "url", "version", "blocks"])
 
-    return pages.mapInArrow(run, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, version string, blocks {BLOCKS}")
+    return pages.mapInArrow(run, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, version binary, blocks {BLOCKS}")
 
 
 def marked() -> Column:
@@ -181,7 +182,7 @@ def site_lines(blocks: DataFrame) -> DataFrame:
     """
     path = F.concat(F.coalesce(F.try_parse_url("url", F.lit("PATH")), F.lit("")), F.lit("?"), F.coalesce(F.try_parse_url("url", F.lit("QUERY")), F.lit("")))
     lines = blocks.select(F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"), path.alias("path"), "version", marked().alias("marked"),
-                          F.transform("blocks", lambda b: F.md5(b["text"])).alias("lines")).where("host is not null").dropDuplicates(["version"])
+                          F.transform("blocks", lambda b: F.unhex(F.md5(b["text"]))).alias("lines")).where("host is not null").dropDuplicates(["version"])
     placed = numbered(lines, ["host"], [F.col("path").asc(), F.col("version").asc()])
     pair = F.greatest(F.least(F.floor(F.col("place") / 2), F.floor(F.col("size") / 2) - 1), F.lit(0))
 
@@ -193,9 +194,9 @@ def site_lines(blocks: DataFrame) -> DataFrame:
                     if len(pages) > 1 and not has_article:
                         yield version, shared_lines(own, pages[i - 1 if i else 1][2])[0]
 
-        yield from batches_of(rows(), pa.schema([("version", pa.string()), ("shared", pa.list_(pa.int32()))]))
+        yield from batches_of(rows(), pa.schema([("version", pa.binary()), ("shared", pa.list_(pa.int32()))]))
 
-    return placed.select("host", pair.alias("pair"), "place", "version", "marked", "lines").repartition("host", "pair")         .sortWithinPartitions("host", "pair", "place").mapInArrow(run, "version string, shared array<int>").where(F.size("shared") > 0)
+    return placed.select("host", pair.alias("pair"), "place", "version", "marked", "lines").repartition("host", "pair")         .sortWithinPartitions("host", "pair", "place").mapInArrow(run, "version binary, shared array<int>").where(F.size("shared") > 0)
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -206,7 +207,9 @@ def main_texts(pages: DataFrame) -> DataFrame:
     columns other than page_id, url and html are ignored.
     """
     blocks = cut_blocks(pages)
-    lines = site_lines(blocks).select(F.col("version").alias("other"), "shared")
+    folder = new_run_dir(pages.sparkSession, "site_lines")
+    site_lines(blocks).write.parquet(folder)  # a table of known size: while it is small, texts needn't move to be joined
+    lines = pages.sparkSession.read.schema("version binary, shared array<int>").parquet(folder).select(F.col("version").alias("other"), "shared")
     own = F.when(marked(), F.filter("blocks", lambda b: b["kind"] == ARTICLE)) \
         .when(F.col("shared").isNotNull(), F.filter("blocks", lambda b, i: ~F.array_contains("shared", i))).otherwise(F.col("blocks"))
     return blocks.join(lines, F.col("version") == F.col("other"), "left") \
