@@ -66,6 +66,13 @@ def engagement_by_day(posts: DataFrame) -> DataFrame:
                                                 _mean_rate_percent().alias("mean_rate"))
 
 
+def engagement_by_hour(posts: DataFrame) -> DataFrame:
+    """Mean engagement rate of posts per topic and local hour of the day, all days together."""
+    rated = posts.select("category", F.substring("created_at_Time", 1, 2).alias("hour"), engagement_rate().alias("rate")) \
+        .where(F.col("rate").isNotNull())
+    return rated.groupBy("category", "hour").agg(F.count(F.lit(1)).alias("posts"), _mean_rate_percent().alias("mean_rate"))
+
+
 def engagement_rate_percentiles(posts: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median and 90th percentile of post rates (x100) per topic.
 

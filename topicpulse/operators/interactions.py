@@ -76,3 +76,14 @@ def compact_archive(archive: DataFrame) -> DataFrame:
     order = F.struct("likes_count", "retweet_count", "replies_count", "favourites_count")
     return archive.groupBy("category", "id_tweet") \
         .agg(F.max_by(F.struct(*POST_COLUMNS), order).alias("r")).select("r.*")
+
+
+def unread_timelines(refreshed: DataFrame) -> DataFrame:
+    """Per author with posts whose interactions were never read: their number, and the day of the first.
+
+    ``refreshed`` is the archive after ``refresh_interactions``, which alone fills in replies. A post archived
+    several times, or under several topics, is unread if none of its rows has them.
+    """
+    unread = refreshed.groupBy("screen_name", "id_tweet") \
+        .agg(F.min("created_at_Date").alias("since"), F.count("replies_count").alias("readings")).where("readings = 0")
+    return unread.groupBy("screen_name").agg(F.min("since").alias("since"), F.count(F.lit(1)).alias("posts"))

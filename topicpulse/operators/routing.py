@@ -16,6 +16,7 @@ from topicpulse.functions.clock import local_format
 from topicpulse.functions.text import selected_text
 
 FEED_LANGUAGE = "it"
+RETWEETED = r"^RT @([A-Za-z0-9_]+):"  # how the text of a retweet names the account it repeats
 
 
 def search_text() -> Column:
@@ -124,3 +125,14 @@ def keyword_hits(raw: DataFrame, topics: Topics, lang: str = FEED_LANGUAGE) -> D
                         for i, (c, kw) in enumerate(pairs)])
     return sums.select(F.inline(entries)).dropDuplicates(["category", "keyword"])
 
+
+def amplified_accounts(raw: DataFrame, topics: Topics, lang: str = FEED_LANGUAGE) -> DataFrame:
+    """Per topic and retweeted account, the number of retweets and of the authors who sent them.
+
+    Takes the retweets that routing drops. Redelivered copies are removed before they meet in one
+    task, so an account that everybody repeats is counted by many tasks first.
+    """
+    account = F.lower(F.regexp_extract("text", RETWEETED, 1))
+    retweets = route_topics(raw.where((F.col("lang") == lang) & F.col("text").rlike(RETWEETED)), topics)
+    return retweets.select("category", account.alias("account"), "id", F.col("user.id").alias("author")) \
+        .groupBy("category", "account").agg(F.countDistinct("id").alias("retweets"), F.countDistinct("author").alias("retweeters"))

@@ -82,6 +82,19 @@ GROUP BY created_at_Date, category
 """
 
 
+def hourly_engagement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When audiences respond most: mean engagement per topic and local hour, after refreshing interactions."""
+    return eng.engagement_by_hour(refreshed_archive(spark, tables_dir))
+
+
+HOURLY_ENGAGEMENT_SQL = f"""
+WITH {NEWEST_OBSERVATION_CTE}
+SELECT category, substr(created_at_Time, 1, 2) AS hour, count(*) AS posts, round(100 * avg(rate), 9) AS mean_rate
+FROM (SELECT *, {rate_sql()} AS rate FROM refreshed) WHERE rate IS NOT NULL
+GROUP BY ALL
+"""
+
+
 def engagement_rate_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median and 90th percentile of post engagement rates per topic."""
     return eng.engagement_rate_percentiles(Tables(spark, tables_dir).post_archive)

@@ -102,3 +102,18 @@ def feed_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FEED_DEDUP_SQL = "SELECT id, min(ingest_ts) AS first_ingest_ts, count(*) AS copies FROM raw_posts GROUP BY id"
+
+
+def amplified_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence beyond follower counts: how often each account is retweeted per topic, and by how many authors."""
+    raw, topics = _raw_and_topics(spark, tables_dir)
+    return rt.amplified_accounts(raw, topics)
+
+
+AMPLIFIED_ACCOUNTS_SQL = f"""
+SELECT c.category, lower(regexp_extract(text, '{rt.RETWEETED}', 1)) AS account,
+       count(DISTINCT r.id) AS retweets, count(DISTINCT r."user".id) AS retweeters
+FROM raw_posts r, topic_config c
+WHERE lang = 'it' AND regexp_matches(text, '{rt.RETWEETED}') AND {MATCH_SQL}
+GROUP BY ALL
+"""

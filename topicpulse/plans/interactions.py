@@ -38,6 +38,19 @@ def refresh_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 REFRESH_INTERACTIONS_SQL = f"WITH {NEWEST_OBSERVATION_CTE} SELECT {POST_COLUMNS_SQL} FROM refreshed"
 
 
+def refresh_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The authors whose timelines to scrape next, and since which day: those with posts never refreshed."""
+    return it.unread_timelines(refresh_interactions(spark, tables_dir))
+
+
+REFRESH_WORKLIST_SQL = f"""
+WITH {NEWEST_OBSERVATION_CTE},
+p AS (SELECT screen_name, id_tweet, min(created_at_Date) AS since FROM refreshed
+      GROUP BY screen_name, id_tweet HAVING count(replies_count) = 0)
+SELECT screen_name, min(since) AS since, count(*) AS posts FROM p GROUP BY screen_name
+"""
+
+
 def write_refreshed_archive(archive: DataFrame, stats: DataFrame, target: str) -> DataFrame:
     """Write the refreshed archive as a new version at ``target`` and return that version.
 
