@@ -73,10 +73,10 @@ def test_live_boards_stream_equals_one_batch(spark):
     one = valid_posts(decode_messages(all_messages(spark, f"{root}/src")), ["timestamp"])
     parts = lb.pane_partials(one, stop, topics, "timestamp")
     for name, df in parts.items():
-        lb.write_panes(df, f"{root}/one", name, 0)
+        lb.pane_table(spark, f"{root}/one", name).add(df, 0)
 
     def boards(out):
-        panes = [lb.read_panes(spark, out, n) for n in (lb.WORD_PANES, lb.HASHTAG_PANES, lb.AUTHOR_PANES)]
+        panes = [lb.pane_table(spark, out, n).read() for n in (lb.WORD_PANES, lb.HASHTAG_PANES, lb.AUTHOR_PANES)]
         return {k: sorted(map(tuple, v.collect())) for k, v in lb.boards_from_panes(*panes, topics).items()}
 
     many, single = boards(f"{root}/many"), boards(f"{root}/one")

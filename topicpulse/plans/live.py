@@ -25,8 +25,10 @@ from topicpulse.streaming import feed as fd
 from topicpulse.streaming import influencers as inf
 from topicpulse.streaming import volume as mv
 from topicpulse.streaming.common import CATCH_UP, RunFolders, await_all, final_watermark
+from topicpulse.streaming.kept import start_kept_table
 
 LATE_AFTER_SECONDS = 30
+OLDEST_ARCHIVED_DAY = "2019-09-19"
 SUBSCRIBED_TOPICS = ("Sport", "Musica")
 SUBSCRIBED_SINCE = "2019-09-19T00:00:00Z"
 
@@ -48,6 +50,16 @@ def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return arc.read_archive(spark, _run_archive(spark, tables_dir).out("archive"))
 
 
+def archive_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The streamed archive without the days past the retention limit, its small files merged."""
+    run = RunFolders.fresh(spark, "archive_retention")
+    posts = valid_posts(decode_messages(stream_table(spark, tables_dir, "topic_messages", max_files_per_trigger=1)))
+    archive = arc.kept_archive(spark, run.out("archive"))
+    await_all([start_kept_table(posts, archive, lambda: OLDEST_ARCHIVED_DAY, run.checkpoint("archive"), CATCH_UP)])
+    archive.tidy(OLDEST_ARCHIVED_DAY)
+    return archive.read()
+
+
 def message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The topic messages the decoder rejects, with the reason, written beside the archive."""
     return arc.read_rejects(spark, _run_archive(spark, tables_dir).out("rejects"))
@@ -103,7 +115,7 @@ def _run_boards(spark, tables_dir):
                              run.out("boards"), run.checkpoint("boards"), CATCH_UP)
     await_all([q])
     out = run.out("boards")
-    panes = [lb.read_panes(spark, out, name) for name in (lb.WORD_PANES, lb.HASHTAG_PANES, lb.AUTHOR_PANES)]
+    panes = [lb.pane_table(spark, out, name).read() for name in (lb.WORD_PANES, lb.HASHTAG_PANES, lb.AUTHOR_PANES)]
     return topics, out, panes
 
 
@@ -168,6 +180,8 @@ def event_time_minute_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 TOPIC_ARCHIVE_SQL = f"WITH {MESSAGES_CTE} SELECT {POST_COLUMNS_SQL} FROM mposts"
 
+ARCHIVE_RETENTION_SQL = f"{TOPIC_ARCHIVE_SQL} WHERE created_at_Date IS NULL OR created_at_Date >= '{OLDEST_ARCHIVED_DAY}'"
+
 TOPIC_SUBSCRIPTION_SQL = """
 SELECT topic, "timestamp", value FROM topic_messages WHERE topic IN ('Sport', 'Musica') AND "timestamp" >= TIMESTAMPTZ '2019-09-19 00:00:00+00'
 """

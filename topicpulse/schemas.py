@@ -53,6 +53,7 @@ POST = T.StructType([
     T.StructField("entities", HASHTAGS),
 ])
 POST_COLUMNS = POST.fieldNames()
+POST_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in POST.fields)
 
 # The JSON value of a topic message. ``text`` is parsed as a variant so that the decoder
 # can insist on a JSON string; ``ingest_ts`` arrives as an ISO-8601 string.

@@ -1,8 +1,8 @@
 """Live leaderboards: 15-minute windows sliding every 10 seconds.
 
 Each micro-batch is reduced to 10-second pane partials (word and hashtag counts per pane
-and topic, and each pane's top author entries) and appended to pane tables under its
-batch id; a retried batch overwrites its own folder, so nothing is counted twice. Boards
+and topic, and each pane's top author entries) and added to pane tables, in which a retried
+batch finds itself, so nothing is counted twice. Boards
 are sums of the 90 panes of a window, so late rows only add partials to their pane. After
 each batch the newest window's boards are recomputed from the panes and the snapshot
 table is overwritten (an empty window gives empty boards, never the previous ones).
@@ -10,6 +10,8 @@ table is overwritten (an empty window gives empty boards, never the previous one
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,7 @@ from topicpulse.operators import words as w
 from topicpulse.operators.ranking import top_k
 from topicpulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane_start, panes_to_windows, sliding_sums
 from topicpulse.streaming.common import newest_seen
+from topicpulse.streaming.kept import FAN, KeptTable
 
 WORD_PANES = "word_panes"
 HASHTAG_PANES = "hashtag_panes"
@@ -33,25 +36,17 @@ PANE_SCHEMAS = {
     HASHTAG_PANES: "pane timestamp, category string, hashtag string, count bigint",
     AUTHOR_PANES: "pane timestamp, category string, screen_name string, id_tweet bigint, followers bigint",
 }
-# Pane tables are partitioned by day since the epoch, then by batch id: readers of recent
-# windows prune to one or two days (and Parquet statistics on ``pane`` skip older batch files
-# within a day), and a retried batch overwrites exactly its own partitions.
-PARTITIONS = ", pane_day bigint, batch_id bigint"
-
 
-def pane_day(col: F.Column) -> F.Column:
-    return F.floor(F.unix_seconds(col) / F.lit(86400)).cast("long")
 
+def pane_table(spark: SparkSession, out_root: str, name: str) -> KeptTable:
+    """A pane table below ``out_root``; its files are sorted by pane, so readers of recent windows skip the others."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("pane") / 86400).cast("int")).cast("string")
+    return KeptTable(spark, f"{out_root}/{name}", PANE_SCHEMAS[name], day, ["pane"])
 
-def write_panes(df: DataFrame, out_root: str, table: str, batch_id: int) -> None:
-    """Store one batch's pane partials, sorted by pane; rerunning the batch replaces them.
 
-    Rows of a day are brought together, and large days split, by what the batch turns out to hold.
-    """
-    df.withColumn("pane_day", pane_day(F.col("pane"))).withColumn("batch_id", F.lit(batch_id).cast("long")) \
-        .hint("rebalance", F.col("pane_day")).sortWithinPartitions("pane") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("pane_day", "batch_id").parquet(f"{out_root}/{table}")
+def utc_day(micros: int, days_before: int = 0) -> str:
+    """The date of an instant given in microseconds since the epoch, or of some days before it."""
+    return (datetime(1970, 1, 1) + timedelta(microseconds=micros, days=-days_before)).date().isoformat()
 
 
 def pane_partials(posts: DataFrame, stop_words: DataFrame, topics: Topics, ts: str) -> dict[str, DataFrame]:
@@ -68,14 +63,6 @@ def pane_partials(posts: DataFrame, stop_words: DataFrame, topics: Topics, ts: s
     return {WORD_PANES: words, HASHTAG_PANES: tags, AUTHOR_PANES: authors}
 
 
-def read_panes(spark: SparkSession, out_root: str, table: str, since: F.Column | None = None) -> DataFrame:
-    """A pane table; ``since`` limits it to panes at or after an instant (pruning day partitions)."""
-    df = spark.read.schema(PANE_SCHEMAS[table] + PARTITIONS).parquet(f"{out_root}/{table}")
-    if since is not None:
-        df = df.where((F.col("pane_day") >= pane_day(since)) & (F.col("pane") >= since))
-    return df.drop("pane_day", "batch_id")
-
-
 def boards_from_panes(words: DataFrame, tags: DataFrame, authors: DataFrame, topics: Topics) -> dict[str, DataFrame]:
     """Ranked boards of every window, in long form per board, with window start and end."""
     by = ["window_start", "category"]
@@ -117,13 +104,16 @@ def snapshot_end(max_ts: F.Column) -> F.Column:
 
 
 def start_live_boards(posts: DataFrame, stop_words: DataFrame, topics: Topics, out_root: str, checkpoint: str,
-                      trigger: dict, ts: str = "timestamp", clock: DataFrame | None = None) -> StreamingQuery:
+                      trigger: dict, ts: str = "timestamp", clock: DataFrame | None = None,
+                      keep_days: int | None = None) -> StreamingQuery:
     """Run the pane writer and snapshot publisher over a stream of post rows carrying ``ts``.
 
     ``clock`` is a stream of instants, such as ``wall_clock``. With it the boards are renewed while no
-    post comes, so those of a silent topic are empty after 15 minutes.
+    post comes, so those of a silent topic are empty after 15 minutes. Panes are merged as they age, and
+    removed when they are more than ``keep_days`` days older than the newest.
     """
     spark = posts.sparkSession
+    tables = {name: pane_table(spark, out_root, name) for name in PANE_SCHEMAS}
     if clock is not None:
         posts = posts.unionByName(clock.select(clock.columns[0]).toDF(ts), allowMissingColumns=True)
 
@@ -132,9 +122,12 @@ def start_live_boards(posts: DataFrame, stop_words: DataFrame, topics: Topics, o
         try:
             parts = pane_partials(batch, stop_words, topics, ts)
             for table, df in parts.items():
-                write_panes(df, out_root, table, batch_id)
+                tables[table].add(df, batch_id)
             newest = batch.agg(F.max(F.unix_micros(pane_start(F.col(ts))))).first()[0]
-            publish_snapshot(spark, out_root, topics, newest)
+            newest = publish_snapshot(spark, out_root, topics, newest)
+            if (batch_id + 1) % FAN == 0:
+                for table in tables.values():
+                    table.tidy(utc_day(newest, keep_days) if newest is not None and keep_days is not None else "")
         finally:
             batch.unpersist()
 
@@ -146,19 +139,20 @@ def wall_clock(spark: SparkSession) -> DataFrame:
     return spark.readStream.format("rate").option("rowsPerSecond", "1").load().select("timestamp")
 
 
-def publish_snapshot(spark: SparkSession, out_root: str, topics: Topics, batch_newest_us: int | None = None) -> None:
-    """Overwrite the snapshot with the boards of the newest window seen so far.
+def publish_snapshot(spark: SparkSession, out_root: str, topics: Topics, batch_newest_us: int | None = None) -> int | None:
+    """Overwrite the snapshot with the boards of the newest window seen so far, and return its last pane.
 
     The newest pane is tracked in a one-row table beside the panes, so each trigger reads
     only the last window's day partitions, not the whole pane history.
     """
     newest = newest_seen(spark, f"{out_root}/{NEWEST_PANE}", batch_newest_us)
     if newest is None:
-        return
+        return None
     end = snapshot_end(F.timestamp_micros(F.lit(newest)))
-    since = end - F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))
-    words, tags, authors = (read_panes(spark, out_root, t, since) for t in (WORD_PANES, HASHTAG_PANES, AUTHOR_PANES))
+    first_day = utc_day(newest - WINDOW_SECONDS * 1_000_000)
+    words, tags, authors = (pane_table(spark, out_root, t).read(first_day) for t in (WORD_PANES, HASHTAG_PANES, AUTHOR_PANES))
     newest_boards(words, tags, authors, topics, end).write.mode("overwrite").parquet(f"{out_root}/{SNAPSHOT}")
+    return newest
 
 
 def read_snapshot(spark: SparkSession, out_root: str) -> DataFrame:
