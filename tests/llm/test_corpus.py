@@ -11,6 +11,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -270,7 +271,7 @@ def test_whole_licence_texts(spark):
             ("BSD-2-Clause", text["BSD-2-Clause"]), ("GPL-3.0", text["GPL-3.0"].replace("https:", "http:")),
             ("GPL-2.0", text["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "59 Temple Place, Suite 330, Boston, MA  02111-1307"))]
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
-    found = licences.find_licences(docs, licences.known_digests(spark)).where("whole_text").collect()
+    found = licences.find_licences(docs, licences.known_digests(spark)).collect()
     assert {(r.doc_id, r.licence) for r in found} == {(i, name) for i, (name, _) in enumerate(rows)}
 
 
@@ -309,3 +310,49 @@ def test_slices_cover_all_rows():
     column = pa.array(["skipped", "ab", None, "", "é" * 50, "c"]).slice(1)
     assert [(row, bytes(data[a:b]).decode()) for start, data, offsets in slices(column, 10)
             for row, (a, b) in enumerate(zip(offsets, offsets[1:]), start)] == [(0, "ab"), (1, ""), (2, ""), (3, "é" * 50), (4, "c")]
+
+
+def test_filters_are_all_that_a_vector_exceeds():
+    """List decoding against the products with every direction; vectors near none keep their nearest."""
+    draw = np.random.default_rng(4)
+    data = draw.normal(size=(20, 24))
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    want = set()
+    for number, (rotation, (a, b, c)) in enumerate(vectors.codes(24)):
+        x, y, z = np.split(data @ rotation, 3, axis=1)
+        score = (x @ a.T)[:, :, None, None] + (y @ b.T)[:, None, :, None] + (z @ c.T)[:, None, None, :]
+        cap = np.minimum(vectors.CAP * math.sqrt(3 / 24), vectors.NEAR * score.max((1, 2, 3)))
+        for row, i, j, k in np.argwhere(score >= cap[:, None, None, None]).tolist():
+            want.add((row, ((i * vectors.WORDS + j) * vectors.WORDS + k) * vectors.CODES + number))
+    row, filters = vectors.list_decode(data)
+    assert set(zip(row.tolist(), filters.tolist())) == want and len(row) == len(want)
+    assert len(set(row.tolist())) == 20
+
+
+def test_ngrams_are_characters(spark):
+    """N-gram counts and log-count ratios against strings cut in Python, in several scripts."""
+    texts = [("Привет мир", 1), ("привет, МИР", 0), ("你好世界你好", 1), ("naïve \U0001F600 ok", 0), ("ab", 1), ("", 0), (None, 1)]
+    grams = [{t[i:i + n] for n in toxicity.SIZES for i in range(len(t) - n + 1)} for t in ((text or "").lower() for text, _ in texts)]
+    want = sorted((sum(g in own and label == 1 for own, (_, label) in zip(grams, texts)),
+                   sum(g in own and label == 0 for own, (_, label) in zip(grams, texts))) for g in set().union(*grams))
+    counts = toxicity.feature_counts(spark.createDataFrame(texts, "text string, label int"))
+    assert sorted((r.toxic, r.other) for r in counts.collect()) == want
+    for r in toxicity.surest_ratios(counts, 4, 3).join(counts, "bucket").collect():
+        assert math.isclose(r.ratio, math.log((r.toxic + 1) / 6) - math.log((r.other + 1) / 5))
+
+
+def test_quality_scores_sum_over_pairs():
+    """The linear-time score against a sum over all pairs of different words and measures."""
+    draw = np.random.default_rng(5)
+    batch = pa.RecordBatch.from_pydict({"text": ["lun sen lun lun tar", "", None, "kado"]})
+    _, buckets, counts, measured = next(quality.features(batch, ()))
+    assert counts.tolist() == [3, 0, 0, 1]
+    size = quality.WORD_BUCKETS + measured.shape[1]
+    model = quality.Model(0.1, draw.normal(size=size).astype(np.float32), draw.normal(size=(size, quality.FACTORS)).astype(np.float32),
+                          np.zeros(measured.shape[1]), np.ones(measured.shape[1]))
+    found = quality.raw_scores(model, buckets, counts, measured)[0]
+    for row, own in enumerate(np.split(buckets, np.cumsum(counts)[:-1])):
+        at = [*own.tolist(), *range(quality.WORD_BUCKETS, size)]
+        value = [1 / math.sqrt(max(1, len(own)))] * len(own) + np.clip(measured[row], -5, 5).tolist()
+        pairs = sum(value[i] * value[j] * float(model.factors[at[i]] @ model.factors[at[j]]) for i in range(len(at)) for j in range(i))
+        assert math.isclose(found[row], 0.1 + sum(v * model.weights[i] for v, i in zip(value, at)) + pairs, rel_tol=1e-3, abs_tol=1e-3)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Spellings that make no difference to a licence, and the one used instead.
@@ -130,7 +130,8 @@ def known_digests(spark: SparkSession, texts: list[tuple[str, str]] | None = Non
 def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     """(doc_id, licence, whole_text, n_lines) for every licence that a document is or names.
 
-    whole_text tells whether the whole text is the licence, n_lines counts the lines that are or name it.
+    whole_text tells whether the whole text is the licence, n_lines counts the lines that are or name it. Notices
+    within the text of a whole licence belong to it, and aren't reported on their own.
     Null and empty texts name none. Rows that repeat a doc_id count together; columns besides doc_id and
     text are ignored.
 
@@ -141,5 +142,6 @@ def find_licences(docs: DataFrame, known: DataFrame) -> DataFrame:
     parts = F.when(F.contains("text", F.lit("\n")), F.concat(whole, F.transform(line, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("part"))))) \
         .otherwise(whole)
     looked_up = docs.where("text is not null").select("doc_id", F.contains("text", F.lit("\n")).alias("has_lines"), F.inline(parts))
-    return with_digest(looked_up, "part").join(F.broadcast(known), "digest") \
+    found = with_digest(looked_up, "part").join(F.broadcast(known), "digest") \
         .groupBy("doc_id", "licence").agg(F.max("whole").alias("whole_text"), F.count_if(~(F.col("whole") & F.col("has_lines"))).alias("n_lines"))
+    return found.withColumn("is_licence", F.max("whole_text").over(Window.partitionBy("doc_id"))).where("whole_text or not is_licence").drop("is_licence")

@@ -1,6 +1,6 @@
 """Quality scores from a factorisation machine over words, structure and metadata.
 
-A text's features are its words (hashed), measures of its structure, such as the shares of capitals,
+A text's features are its different words (hashed), measures of its structure, such as the shares of capitals,
 symbols and repeated words, and given numeric columns. Every feature has a weight and a short
 vector; a pair of features adds the product of their vectors to the score. All pairs together cost
 no more than the features alone, since the sum over pairs is half of the squared sum less the sum
@@ -69,7 +69,10 @@ def measures(data: np.ndarray, offsets: np.ndarray, counts: np.ndarray, hashes:
 
 
 def features(batch: pa.RecordBatch, metadata: tuple[str, ...]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    """(first row, word buckets, words of each row, measures) for the slices of a batch."""
+    """(first row, word buckets, their number in each row, measures) for the slices of a batch.
+
+    A bucket comes once for a text, so that no word makes a pair with itself.
+    """
     numbers = np.zeros((batch.num_rows, 2 * len(metadata)))
     for i, name in enumerate(metadata):
         value = batch.column(name).cast(pa.float64())
@@ -80,7 +83,9 @@ def features(batch: pa.RecordBatch, metadata: tuple[str, ...]) -> Iterator[tuple
         starts, ends, before = words(data, offsets)
         hashes = span_hashes(prefix_hashes(data), starts, ends)
         counts = np.diff(before)
-        yield row, (hashes & np.uint64(WORD_BUCKETS - 1)).astype(np.int64), counts, \
+        rows = np.repeat(np.arange(len(counts)), counts)
+        different = np.unique(rows * WORD_BUCKETS + (hashes & np.uint64(WORD_BUCKETS - 1)).astype(np.int64))
+        yield row, different % WORD_BUCKETS, np.bincount(different // WORD_BUCKETS, minlength=len(counts)), \
             measures(data, offsets, counts, hashes, numbers[row:row + len(counts)])
 
 
@@ -96,7 +101,7 @@ def total(values: np.ndarray, counts: np.ndarray) -> np.ndarray:
 def raw_scores(model: Model, buckets: np.ndarray, counts: np.ndarray, measured: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(log-odds, summed vectors, standardised measures) of each text.
 
-    A word's value is 1 / sqrt(words of the text), so that long and short texts weigh alike.
+    A word's value is 1 / sqrt(different words of the text), so that long and short texts weigh alike.
     """
     scale = (1 / np.sqrt(np.maximum(counts, 1)))[:, None].astype(np.float32)
     z = np.clip((measured - model.centre) / model.spread, -5, 5).astype(np.float32)

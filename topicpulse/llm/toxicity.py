@@ -1,6 +1,6 @@
 """Toxicity scores from character n-grams weighted by naive Bayes log-count ratios.
 
-A text's features are the hashes of its distinct runs of 3 to 6 bytes, in lower case. Each
+A text's features are the hashes of its distinct runs of 3 to 6 characters, in lower case. Each
 feature counts by its log-count ratio: how much more of toxic texts have it than of the others.
 A logistic regression on these values learns the rest. Only the features whose ratio is surest
 take part, so noise in long texts adds nothing to their scores.
@@ -28,9 +28,6 @@ SMOOTHING = 1.0
 PENALTY = 1e-3
 STEPS = 400
 
-LOWER = np.arange(256, dtype=np.uint32)
-LOWER[65:91] += 32
-
 
 @dataclass(frozen=True)
 class Model:
@@ -39,15 +36,27 @@ class Model:
     weights: np.ndarray
 
 
-def ngrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For every size: the bucket of each n-gram that lies within one text, and its first byte's place."""
-    codes = LOWER[data]
-    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))  # bytes to the text's end
-    hashes = np.zeros(len(data), np.uint32)
+def characters(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(characters, row offsets into them) of UTF-8 texts. A character's number is made of its bytes."""
+    first = (data & 0xC0) != 0x80
+    first[offsets[:-1][np.diff(offsets) > 0]] = True
+    starts = np.flatnonzero(first)
+    sizes, padded = np.diff(starts, append=len(data)), np.concatenate([data, np.zeros(3, np.uint8)])
+    codes = data[starts].astype(np.uint32)
+    for k in range(1, 4):
+        longer = np.flatnonzero(sizes > k)
+        codes[longer] = (codes[longer] << np.uint32(8)) | padded[starts[longer] + k]
+    return codes, np.searchsorted(starts, offsets)
+
+
+def ngrams(codes: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For every size: the bucket of the n-gram at each character, and whether it lies within one text."""
+    left = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(codes))  # characters to the text's end
+    hashes = np.zeros(len(codes), np.uint32)
     for size in range(1, max(SIZES) + 1):
-        if len(data) < size:
+        if len(codes) < size:
             return
-        hashes = hashes[:len(data) - size + 1] * np.uint32(0x01000193) + codes[size - 1:] + np.uint32(1)
+        hashes = hashes[:len(codes) - size + 1] * np.uint32(0x01000193) + codes[size - 1:] + np.uint32(1)
         if size in SIZES:
             mixed = (hashes ^ (hashes >> np.uint32(15))) * np.uint32(0x85EBCA6B)
             yield (mixed >> np.uint32(12)) & np.uint32(BUCKETS - 1), left[:len(hashes)] >= size
@@ -56,7 +65,8 @@ def ngrams(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 def hits(data: np.ndarray, offsets: np.ndarray, kept: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(row, number of the feature) of the distinct features with ``kept[bucket] >= 0``."""
     found = []
-    for buckets, inside in ngrams(data, offsets):
+    codes, offsets = characters(data, offsets)
+    for buckets, inside in ngrams(codes, offsets):
         numbers = kept[buckets]
         places = np.flatnonzero((numbers >= 0) & inside)
         found.append((np.searchsorted(offsets, places, "right") - 1) * np.int64(BUCKETS) + numbers[places])
@@ -79,7 +89,7 @@ def feature_counts(sample: DataFrame) -> DataFrame:
         seen = np.flatnonzero(counts.sum(0) > 0)
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, counts[1][seen], counts[0][seen])], ["bucket", "toxic", "other"])
 
-    return sample.select("label", "text").mapInArrow(run, "bucket long, toxic long, other long") \
+    return sample.select("label", F.lower("text")).mapInArrow(run, "bucket long, toxic long, other long") \
         .groupBy("bucket").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
@@ -135,7 +145,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: i
                 own = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(numbers, pa.int32()))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(own)), own], ["label", "features"])
 
-    rows = sample.select("label", "text").mapInArrow(run, "label int, features array<int>").toPandas()
+    rows = sample.select("label", F.lower("text")).mapInArrow(run, "label int, features array<int>").toPandas()
     counts = rows["features"].map(len).to_numpy()
     bias, weights = fit_logistic(np.repeat(np.arange(len(rows)), counts), np.concatenate(rows["features"].to_list()).astype(np.int64),
                                  values, rows["label"].to_numpy(float))
@@ -158,4 +168,4 @@ def score_texts(docs: DataFrame, model: Model) -> DataFrame:
                 scores[row:row + len(offsets) - 1] += np.bincount(rows, model.weights[numbers], minlength=len(offsets) - 1)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(1 / (1 + np.exp(-np.clip(scores, -500, 500))))], ["doc_id", "score"])
 
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(run, "doc_id long, score double")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.lower("text")).mapInArrow(run, "doc_id long, score double")

@@ -1,11 +1,11 @@
-"""Near duplicates among embeddings: the nearest filters of structured random codes.
-
-A filter is a direction, and holds the vectors that have it among their nearest. The directions of a
-code are all ways to put one short random vector in each of a few blocks of dimensions, so a handful
-of short vectors makes tens of thousands of directions. A vector's nearest ones are found by *list
-decoding*: from the order of each block's short vectors, without going through all directions. Every
-vector has the same number of filters, wherever it lies. Similar vectors share a filter almost
-surely, others hardly ever; pairs that share one are then compared exactly.
+"""Near duplicates among embeddings: spherical-cap filters of structured random codes.
+
+A filter is a direction, and holds the vectors that exceed its cap: those whose product with it is large
+enough. The directions of a code are all ways to put one short random vector in each of a few blocks
+of dimensions, so a handful of short vectors makes tens of thousands of directions. *List decoding* finds
+all that a vector exceeds block by block, and goes on only where the best of the remaining blocks could still
+reach the cap. A vector that lies far from all directions has a lower cap of its own, just below its nearest one.
+Similar vectors share a filter almost surely, others hardly ever; pairs that share one are then compared exactly.
 """
 
 from __future__ import annotations
@@ -24,14 +24,15 @@ COSINE = 0.93
 CODES = 5  # at a cosine of 0.93, one code misses up to a tenth of the pairs, five about one in 100,000
 BLOCKS = 3
 WORDS = 40  # most short vectors in a block; a code has up to WORDS ** BLOCKS directions
-NEAREST = 8  # filters of a vector in each code
+CAP = 3.8  # least product with a direction, in standard deviations of such products
+NEAR = 0.92  # or this share of the product with the nearest direction, if that is less
+FEW_DIMENSIONS = 4  # up to so many, all vectors share all filters
 
 
 def codes(size: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
     """For each code, a rotation of the space and the blocks' short vectors.
 
-    Small spaces get fewer directions, as close vectors would else have different nearest ones. Up to four
-    dimensions, there are no more than ``NEAREST``, and all vectors meet.
+    Small spaces get fewer directions, as close vectors would else exceed different ones.
     """
     out, count = [], min(WORDS, max(2, size - 2))
     for seed in range(CODES):
@@ -43,29 +44,24 @@ def codes(size: int) -> list[tuple[np.ndarray, list[np.ndarray]]]:
 
 
 def list_decode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, filter) for the ``NEAREST`` filters of each code to the row's unit vector.
-
-    A direction made of a block's i-th best short vector, another's j-th and so on is no better than the
-    i * j * ... made of these or better ones, so only products up to ``NEAREST`` are tried.
-    """
-    rows, filters = [], []
-    for number, (rotation, blocks) in enumerate(codes(vectors.shape[1])):
-        turned, at = vectors @ rotation, 0
-        ranks = np.indices([min(NEAREST, len(b)) for b in blocks]).reshape(len(blocks), -1)
-        ranks = ranks[:, (ranks + 1).prod(0) <= NEAREST]
-        choice, score = np.zeros((len(vectors), ranks.shape[1]), np.int64), np.zeros((len(vectors), ranks.shape[1]))
-        for block, rank in zip(blocks, ranks):
-            product = turned[:, at:at + block.shape[1]] @ block.T
-            at += block.shape[1]
-            word = np.argsort(-product, axis=1, kind="stable")[:, rank]
-            choice, score = choice * WORDS + word, score + np.take_along_axis(product, word, 1)
-        best = np.argsort(-score, axis=1, kind="stable")[:, :NEAREST]
-        rows.append(np.repeat(np.arange(len(vectors)), best.shape[1]))
-        filters.append(np.take_along_axis(choice, best, 1).ravel() * CODES + number)
+    """(row, filter) for all filters that the row's unit vector exceeds."""
+    size, rows, filters = vectors.shape[1], [], []
+    for number, (rotation, blocks) in enumerate(codes(size)):
+        turned = np.split(vectors @ rotation, np.cumsum([b.shape[1] for b in blocks])[:-1], axis=1)
+        products = [part @ block.T for part, block in zip(turned, blocks)]
+        best = np.stack([p.max(1) for p in products])
+        cap = np.minimum(CAP * np.sqrt(len(blocks) / size), NEAR * best.sum(0)) if size > FEW_DIMENSIONS else np.full(len(vectors), -np.inf)
+        row, choice, score = np.arange(len(vectors)), np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
+        for i, product in enumerate(products):
+            reached = score[:, None] + product[row]
+            at, word = np.nonzero(reached + best[i + 1:].sum(0)[row, None] >= cap[row, None])
+            row, choice, score = row[at], choice[at] * WORDS + word, reached[at, word]
+        rows.append(row)
+        filters.append(choice * CODES + number)
     return np.concatenate(rows), np.concatenate(filters)
 
 
-def nearest_filters(vectors: DataFrame) -> DataFrame:
+def exceeded_filters(vectors: DataFrame) -> DataFrame:
     """(vec, label, size, filter) of distinct unit vectors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +115,7 @@ def near_duplicates(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     usable = rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (F.size("embedding") > 0) & ~broken
                         & F.exists("embedding", lambda x: x != 0))
     vectors = usable.groupBy("label", "embedding").agg(F.min("vec_id").alias("vec"), F.count(F.lit(1)).alias("copies")).checkpoint()
-    filters = nearest_filters(vectors).checkpoint()
+    filters = exceeded_filters(vectors).checkpoint()
     x, y = filters.select(F.col("vec").alias("a"), "label", "size", "filter"), filters.select(F.col("vec").alias("b"), "label", "size", "filter")
     pairs = x.join(y, ["label", "size", "filter"]).where("a < b").select("a", "b").distinct()
     links = close_pairs(pairs, vectors, cosine).checkpoint()
