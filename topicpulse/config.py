@@ -9,7 +9,8 @@ into the plan; no data-sized table ever passes through the driver.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +48,10 @@ class Topics:
             key=lambda t: (t.position, t.category))
         return cls(tuple(items))
 
+    def with_keywords(self, added: Mapping[str, Iterable[str]]) -> "Topics":
+        """The same topics with further keywords, by category."""
+        return Topics(tuple(replace(t, keywords=(*t.keywords, *(k.lower() for k in added.get(t.category, ()) if k))) for t in self.items))
+
     @property
     def names(self) -> list[str]:
         return [t.category for t in self.items]

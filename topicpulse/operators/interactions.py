@@ -8,7 +8,7 @@ one task. The refresh is then an equi-join on (id_tweet, lower(screen_name)).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicpulse.functions.counters import parse_counter
@@ -87,3 +87,29 @@ def unread_timelines(refreshed: DataFrame) -> DataFrame:
     unread = refreshed.groupBy("screen_name", "id_tweet") \
         .agg(F.min("created_at_Date").alias("since"), F.count("replies_count").alias("readings")).where("readings = 0")
     return unread.groupBy("screen_name").agg(F.min("since").alias("since"), F.count(F.lit(1)).alias("posts"))
+
+
+def interaction_growth(archive: DataFrame, stats: DataFrame) -> DataFrame:
+    """Likes that posts gain per day, by topic and full days since the post was archived first.
+
+    Each reading of a post's likes is compared with the next one. Of several at one instant the highest counts, and
+    those from before the post was archived don't. Steps are formed once for each post, also if it lies under several topics.
+    """
+    day = 86_400_000_000
+    readings = parsed_observations(stats).where("likes is not null").groupBy("id_tweet", "observed_ts").agg(F.max("likes").alias("likes"))
+    following = Window.partitionBy("id_tweet").orderBy("observed_ts")
+    at = F.unix_micros("observed_ts")
+    steps = readings.select("id_tweet", at.alias("at"), (F.lead("likes").over(following) - F.col("likes")).alias("gained"),
+                            (F.lead(at).over(following) - at).alias("span")).where("span is not null")
+    posts = archive.groupBy("category", "id_tweet").agg(F.unix_micros(F.min("ingest_ts")).alias("posted"))
+    age = F.floor((F.col("at") - F.col("posted")) / F.lit(day)).cast("int")
+    return posts.join(steps, "id_tweet").where("at >= posted").groupBy("category", age.alias("age_days")) \
+        .agg(F.count(F.lit(1)).alias("steps"), F.sum("gained").alias("gained"),
+             (F.sum("gained") / (F.sum("span") / F.lit(day))).alias("likes_per_day"))
+
+
+def missing_records(records: DataFrame, archive: DataFrame) -> DataFrame:
+    """The post records whose (category, id_tweet) the archive lacks, each once: the first to arrive, then the smallest text."""
+    order = F.struct("ingest_ts", F.col("text").isNull(), "text")
+    return records.join(archive.select("category", "id_tweet"), ["category", "id_tweet"], "left_anti").groupBy("category", "id_tweet") \
+        .agg(F.min_by(F.struct(*POST_COLUMNS), order).alias("r")).select("r.*")

@@ -7,10 +7,13 @@ built by conditional aggregation rather than ``pivot``, which also works on stre
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicpulse.config import VECTOR_TOPICS
+from topicpulse.config import LOCAL_OFFSET, VECTOR_TOPICS
 from topicpulse.functions.clock import label_day, label_time, local_minute_instant
 from topicpulse.functions.text import hashtag_count
 from topicpulse.operators.ranking import top_k
@@ -117,3 +120,47 @@ def hourly_series(hourly: DataFrame, measure: str, topics=VECTOR_TOPICS) -> Data
 
 def _field(name: str):
     return lambda e: e[name]
+
+
+def labelled_on(ts: Column, days: Iterable[str]) -> Column:
+    """Whether the minute that holds ``ts`` is labelled with one of the days (dd/MM/yyyy), as ranges that scans can use."""
+    found = F.lit(False)
+    for day in days:
+        start = datetime.strptime(f"{day} {LOCAL_OFFSET}", "%d/%m/%Y %z") - timedelta(minutes=1)  # labels are the minute's end
+        found = found | ((ts >= F.lit(start)) & (ts < F.lit(start + timedelta(days=1))))
+    return found
+
+
+def _document_id(kind: str, *parts: Column | str) -> Column:
+    """24 hex digits that depend on the document's place only, so that a repeated write makes the same document."""
+    return F.substring(F.sha2(F.concat_ws("/", F.lit(kind), *parts), 256), 1, 24).alias("doc_id")
+
+
+def post_documents(vectors: DataFrame, topics=VECTOR_TOPICS) -> DataFrame:
+    """Minute vectors in the layout of the stored post counts: a document for each minute and topic with posts."""
+    one_hot = [F.when(F.col(f"posts_{t}") > 0, F.array(*[F.col(f"posts_{u}") if u == t else F.lit(0).cast("long") for u in topics])) for t in topics]
+    return vectors.select("label_day", "label_time", F.explode(F.array_compact(F.array(*one_hot))).alias("tweet_count")) \
+        .select(_document_id("posts", "label_day", "label_time", F.array_join(F.transform("tweet_count", lambda n: (n > 0).cast("string")), ",")),
+                "tweet_count", F.col("label_time").alias("date"), F.col("label_day").alias("time"))
+
+
+def hashtag_documents(vectors: DataFrame, topics=VECTOR_TOPICS) -> DataFrame:
+    """Minute vectors in the layout of the stored hashtag counts: a document for each minute."""
+    return vectors.select(_document_id("hashtags", "label_day", "label_time"), F.array(*[F.col(f"hashtags_{t}") for t in topics]).alias("hashtags_count"),
+                          F.col("label_day").alias("date"), F.col("label_time").alias("time"))
+
+
+def with_days_replaced(stored: DataFrame, day_col: str, days: Iterable[str], anew: DataFrame) -> DataFrame:
+    """Stored documents with those of some days replaced by others; all other documents stay as they are."""
+    return stored.where(~F.coalesce(F.col(day_col).isin(list(days)), F.lit(False))).unionByName(anew)
+
+
+def stored_minute_vector(post_docs: DataFrame, hashtag_docs: DataFrame, topics=VECTOR_TOPICS) -> DataFrame:
+    """One row per labelled minute of either stored table, with posts and hashtags of every topic."""
+    counts = {"posts": normalized_minutes(post_docs, "tweet_count", "time", "date", topics),
+              "hashtags": normalized_minutes(hashtag_docs, "hashtags_count", "date", "time", topics)}
+    keys = ["label_day", "label_time"]
+    columns = [f"{kind}_{t}" for kind in counts for t in topics]
+    parts = [df.select(*keys, *[F.col(t).alias(f"{kind}_{t}") for t in topics]) for kind, df in counts.items()]
+    return parts[0].unionByName(parts[1], allowMissingColumns=True).groupBy(*keys) \
+        .agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in columns])

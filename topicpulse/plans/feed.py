@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from topicpulse.config import Topics
 from topicpulse.functions import text as tx
+from topicpulse.operators import mentions
 from topicpulse.operators import routing as rt
 from topicpulse.sources.tables import Tables
 
@@ -117,3 +118,9 @@ FROM raw_posts r, topic_config c
 WHERE lang = 'it' AND regexp_matches(text, '{rt.RETWEETED}') AND {MATCH_SQL}
 GROUP BY ALL
 """
+
+
+def mention_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Influence beyond follower counts: accounts scored by who mentions them, weighted by the standing of those who do."""
+    raw, topics = _raw_and_topics(spark, tables_dir)
+    return mentions.mention_influence(mentions.mention_links(raw, topics))

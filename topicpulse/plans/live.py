@@ -23,6 +23,7 @@ from topicpulse.streaming import boards as lb
 from topicpulse.streaming import dedup as dd
 from topicpulse.streaming import feed as fd
 from topicpulse.streaming import influencers as inf
+from topicpulse.streaming import silences as sl
 from topicpulse.streaming import volume as mv
 from topicpulse.streaming.common import CATCH_UP, RunFolders, await_all, final_watermark
 from topicpulse.streaming.kept import start_kept_table
@@ -107,6 +108,14 @@ def influencer_live_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inf.read_live_posts(spark, run.out("posts"))
 
 
+def topic_silences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stretches of more than 15 minutes without a message of a topic, those that still last included."""
+    run = RunFolders.fresh(spark, "topic_silences")
+    posts = _message_posts(spark, tables_dir, stream=True)
+    await_all([sl.start_silence_reports(posts, run.out("silences"), run.checkpoint("silences"), CATCH_UP)])
+    return sl.read_silences(spark, run.out("silences"))
+
+
 def _run_boards(spark, tables_dir):
     t = Tables(spark, tables_dir)
     topics = Topics.from_table(t.topic_config)
@@ -193,6 +202,13 @@ SELECT m.category, m.id_tweet, m.screen_name, min(m."timestamp") AS first_timest
 FROM mposts m JOIN report r ON m.category = r.category AND m.screen_name = r.screen_name WHERE m.id_tweet IS NOT NULL GROUP BY ALL
 """
 
+TOPIC_SILENCES_SQL = f"""
+WITH {MESSAGES_CTE},
+s AS (SELECT category, "timestamp" AS last_message, lead("timestamp") OVER (PARTITION BY category ORDER BY "timestamp") AS resumed_at,
+             max("timestamp") OVER () AS newest FROM mposts WHERE category IS NOT NULL)
+SELECT category, last_message, resumed_at FROM s WHERE coalesce(resumed_at, newest) - last_message > INTERVAL 15 MINUTE
+"""
+
 MESSAGE_REJECTS_SQL = f"""
 WITH {MESSAGES_CTE}
 SELECT topic, "timestamp", coalesce(s, decode(value)) AS value, reason FROM classified WHERE reason IS NOT NULL

@@ -7,12 +7,17 @@ from pyspark.sql import functions as F
 
 from topicpulse.config import VECTOR_TOPICS
 from topicpulse.operators import volume as vol
+from topicpulse.plans.sqlparts import MESSAGES_CTE
+from topicpulse.session import new_run_dir
+from topicpulse.sources.messages import decode_messages, valid_posts
 from topicpulse.sources.tables import Tables
 
 # The day the stored post minutes are rolled up for, and the instant of the recent trend.
 ROLLUP_DAY = "16/09/2019"
 TREND_AS_OF = "2019-09-20T20:00:00Z"
 TREND_MINUTES = 10
+# Days whose stored minutes were inflated by retried writes.
+REPAIRED_DAYS = ("18/09/2019", "19/09/2019", "20/09/2019")
 
 
 def _archive(spark, tables_dir):
@@ -218,3 +223,35 @@ def _series_sql(measure: str, rollup: str) -> str:
 
 HOURLY_SERIES_DOCUMENT_SQL = (_series_sql("posts", HOURLY_POST_ROLLUP_SQL) + " UNION ALL "
                               + _series_sql("hashtags", HOURLY_HASHTAG_ROLLUP_SQL))
+
+
+def volume_repair(spark: SparkSession, tables_dir: str, days: tuple[str, ...] = REPAIRED_DAYS) -> DataFrame:
+    """New versions of both minute tables with some days counted anew from the message log; their minutes."""
+    t = Tables(spark, tables_dir)
+    target = new_run_dir(spark, "volume_repair")
+    log = t.topic_messages.where(vol.labelled_on(F.col("timestamp"), days))
+    vol.topic_minute_vector(valid_posts(decode_messages(log), ["timestamp"]), "timestamp").write.parquet(f"{target}/counted")
+    counted = spark.read.parquet(f"{target}/counted")
+    vol.with_days_replaced(t.minute_posts, "time", days, vol.post_documents(counted)).write.parquet(f"{target}/minute_posts.parquet")
+    vol.with_days_replaced(t.minute_hashtags, "date", days, vol.hashtag_documents(counted)).write.parquet(f"{target}/minute_hashtags.parquet")
+    repaired = Tables(spark, target)
+    return vol.stored_minute_vector(repaired.minute_posts, repaired.minute_hashtags)
+
+
+def _sums_sql(kind: str, counts: str) -> str:
+    return ", ".join(f"coalesce(sum({counts}[{i + 1}]), 0)::BIGINT AS {kind}_{t}" for i, t in enumerate(VECTOR_TOPICS))
+
+
+VOLUME_REPAIR_SQL = f"""
+WITH {MESSAGES_CTE},
+logged AS (SELECT timezone('Etc/GMT-2', time_bucket(INTERVAL 1 MINUTE, "timestamp") + INTERVAL 1 MINUTE) AS m,
+                  list_transform(['Sport', 'Fashion', 'Musica', 'Fitness'], lambda t: (category = t)::BIGINT) AS p,
+                  list_transform(['Sport', 'Fashion', 'Musica', 'Fitness'],
+                                 lambda t: (category = t)::BIGINT * coalesce(len(entities.hashtags), 0)) AS h
+           FROM mposts WHERE category IN ('Sport', 'Fashion', 'Musica', 'Fitness')),
+rows AS (SELECT strftime(m, '%d/%m/%Y') AS label_day, strftime(m, '%H:%M') AS label_time, p, h, true AS anew FROM logged
+         UNION ALL SELECT "time", "date", tweet_count, NULL, false FROM minute_posts
+         UNION ALL SELECT "date", "time", NULL, hashtags_count, false FROM minute_hashtags)
+SELECT label_day, label_time, {_sums_sql('posts', 'p')}, {_sums_sql('hashtags', 'h')}
+FROM rows WHERE anew = (label_day IN ('18/09/2019', '19/09/2019', '20/09/2019')) GROUP BY ALL
+"""

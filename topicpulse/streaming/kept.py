@@ -107,6 +107,10 @@ class KeptTable:
         if batch_id > state.upto:
             self._publish(state._replace(version=state.version + 1, upto=batch_id, parts=(*state.parts, *self._write(rows, 0))))
 
+    def next_batch(self) -> int:
+        """The number under which a job that is no stream adds its rows."""
+        return self._current().upto + 1
+
     def tidy(self, oldest: str = "") -> None:
         """Merge small parts, and let go of the days before ``oldest``; a limit once set is never lowered."""
         state = self._current()
