@@ -19,7 +19,7 @@ def spark():
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="topicpulse-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="topicpulse-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
