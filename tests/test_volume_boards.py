@@ -4,7 +4,8 @@ from tests.helpers import config_df, post, posts_df, utc
 from topicpulse.config import Topics
 from topicpulse.operators import boards as bd
 from topicpulse.operators import volume as vol
-from topicpulse.operators.windows import pane_start, sliding_sums
+from topicpulse.operators.ranking import top_k
+from topicpulse.operators.windows import SLIDE_SECONDS, SPAN_SECONDS, pane_start, panes_to_windows, sliding_sums, sliding_top_k
 
 STOP = "word string"
 
@@ -75,3 +76,15 @@ def test_boards_hand_worked(spark):
                                '{"hashtag_text":"#roma","hashtag_count":1}]}'
     empty = bd.board_documents(out, topics).where("category = 'Musica' AND board = 'words'").first()["document"]
     assert empty == '{"Word_Count":[]}'
+
+
+def test_sliding_top_k_equals_ranking_whole_windows(spark):
+    """Crowded and empty panes, equal rows, and a smaller k for one topic; no step copies a row more than five times."""
+    rows = [(utc(2019, 9, 16, 10, i * 7 % 40, i * 10 % 60), "Sport" if i % 3 else "Musica", i * 37 % 23) for i in range(120)]
+    panes = spark.createDataFrame([*rows, *rows[:9]], "pane timestamp, category string, n int")
+    k = F.when(F.col("category") == "Sport", 4).otherwise(2)
+    got = sliding_top_k(panes, ["category"], [F.desc("n")], 4, k)
+    want = top_k(panes_to_windows(panes), ["window_start", "category"], [F.desc("n")], 4, k)
+    columns = ["window_start", "category", "rank", "n"]
+    assert sorted(map(tuple, got.select(columns).collect())) == sorted(map(tuple, want.select(columns).collect()))
+    assert all(b % a == 0 and b <= 5 * a for a, b in zip((SLIDE_SECONDS, *SPAN_SECONDS), SPAN_SECONDS))

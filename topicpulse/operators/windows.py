@@ -9,8 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicpulse.operators.ranking import top_k
+
 WINDOW_SECONDS = 15 * 60
 SLIDE_SECONDS = 10
+# Spans by which panes grow into windows; each is a multiple of the one before.
+SPAN_SECONDS = (50, 150, 450, WINDOW_SECONDS)
 
 
 def pane_start(ts: Column, slide_seconds: int = SLIDE_SECONDS) -> Column:
@@ -31,6 +35,20 @@ def panes_to_windows(panes: DataFrame, pane_col: str = "pane", window_seconds: i
             F.unix_seconds(F.col(pane_col)) - j * slide_seconds))).alias("window_start"), *other)
 
 
+def sliding_top_k(panes: DataFrame, by: list[str], order: list[Column], k_max: int, k: Column | None = None) -> DataFrame:
+    """The rows ranked 1..k of each (window_start, ``by``) over every sliding window that holds a row.
+
+    The first rows of a window are among those of the shorter spans that make it up. So panes are joined
+    into spans, and these into longer ones, each cut to its first rows before it is copied again: a
+    row is copied a few times at a step, not once for each of the 90 windows that hold it.
+    """
+    tops, start, seconds = panes, "pane", SLIDE_SECONDS
+    for span in SPAN_SECONDS:
+        spans = panes_to_windows(tops.drop("rank"), start, span, seconds)
+        tops, start, seconds = top_k(spans, ["window_start", *by], order, k_max, k), "window_start", span
+    return tops
+
+
 def sliding_sums(panes: DataFrame, keys: list[str], value: str, window_seconds: int = WINDOW_SECONDS,
                  slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
     """Sum of ``value`` per (window_start, keys) over every sliding window with a non-zero sum.

@@ -21,7 +21,7 @@ from topicpulse.functions.text import extract_hashtags
 from topicpulse.operators import boards as bd
 from topicpulse.operators import words as w
 from topicpulse.operators.ranking import top_k
-from topicpulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane_start, panes_to_windows, sliding_sums
+from topicpulse.operators.windows import SLIDE_SECONDS, WINDOW_SECONDS, pane_start, sliding_sums, sliding_top_k
 from topicpulse.streaming.common import newest_seen
 from topicpulse.streaming.kept import FAN, KeptTable
 
@@ -68,14 +68,13 @@ def boards_from_panes(words: DataFrame, tags: DataFrame, authors: DataFrame, top
     by = ["window_start", "category"]
     word_counts = sliding_sums(words, ["category", "word"], "count")
     tag_counts = sliding_sums(tags, ["category", "hashtag"], "count")
-    entries = panes_to_windows(authors)
     end = (F.col("window_start") + F.make_dt_interval(secs=F.lit(WINDOW_SECONDS))).alias("window_end")
     word_rows = top_k(word_counts, by, [F.desc("count"), F.asc("word")], topics.max_of("top_words"),
                       topics.per_topic("top_words")).select("window_start", end, "category", "rank", "word", "count")
     tag_rows = top_k(tag_counts, by, [F.desc("count"), F.asc("hashtag")], topics.max_of("top_hashtags"),
                      topics.per_topic("top_hashtags")).select("window_start", end, "category", "rank", "hashtag", "count")
-    author_rows = top_k(entries, by, [F.desc("followers"), F.asc("screen_name"), F.asc("id_tweet")],
-                        topics.max_of("top_authors"), topics.per_topic("top_authors")) \
+    author_rows = sliding_top_k(authors, ["category"], [F.desc("followers"), F.asc("screen_name"), F.asc("id_tweet")],
+                                topics.max_of("top_authors"), topics.per_topic("top_authors")) \
         .select("window_start", end, "category", "rank", "screen_name", "id_tweet", "followers")
     return {"words": word_rows, "hashtags": tag_rows, "authors": author_rows}
 
