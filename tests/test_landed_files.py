@@ -9,7 +9,7 @@ from topicpulse.operators.graph import connected_components
 from topicpulse.plans import live
 from topicpulse.session import new_run_dir
 from topicpulse.sources.messages import decode_messages
-from topicpulse.sources.tables import read_table
+from topicpulse.sources.tables import read_table, stream_backlog
 from topicpulse.streaming import volume as mv
 from topicpulse.streaming.common import CATCH_UP, await_all
 
@@ -58,3 +58,14 @@ def test_values_with_bad_syntax_are_malformed(spark):
 def test_a_long_chain_is_one_component(spark):
     links = spark.range(500).select(F.format_string("%04d", F.col("id")).alias("a"), F.format_string("%04d", F.col("id") + 1).alias("b"))
     assert [tuple(r) for r in connected_components(links).groupBy("component").count().collect()] == [("0000", 501)]
+
+
+def test_backlog_comes_in_few_batches_on_all_cores(spark):
+    root, seen = new_run_dir(spark, "backlog"), []
+    stop_words = spark.range(10).select(F.concat(F.lit("w"), "id").alias("word"))
+    stop_words.repartition(10, "word").write.option("maxRecordsPerFile", 1).parquet(f"{root}/stop_words.parquet")
+    stream = stream_backlog(spark, root, "stop_words", 4)
+    await_all([stream.writeStream.foreachBatch(lambda batch, _: seen.append((batch.rdd.getNumPartitions(), batch.count())))
+              .option("checkpointLocation", f"{root}/checkpoint").trigger(**CATCH_UP).start()])
+    assert len(seen) == 4 and sum(n for _, n in seen) == 10
+    assert {cores for cores, _ in seen} == {spark.sparkContext.defaultParallelism}

@@ -17,7 +17,7 @@ from topicpulse.plans.sqlparts_text import CLEAN_SQL
 from topicpulse.schemas import POST_COLUMNS
 from topicpulse.sources.messages import decode_messages, valid_posts
 from topicpulse.sources.subscription import subscribe
-from topicpulse.sources.tables import Tables, read_table, stream_path, stream_table
+from topicpulse.sources.tables import Tables, read_table, stream_backlog, stream_path, stream_table
 from topicpulse.streaming import archive as arc
 from topicpulse.streaming import boards as lb
 from topicpulse.streaming import dedup as dd
@@ -30,6 +30,7 @@ from topicpulse.streaming.kept import start_kept_table
 
 LATE_AFTER_SECONDS = 30
 OLDEST_ARCHIVED_DAY = "2019-09-19"
+ARCHIVE_BATCHES = 16  # micro-batches in which the archive catches up with the log
 SUBSCRIBED_TOPICS = ("Sport", "Musica")
 SUBSCRIBED_SINCE = "2019-09-19T00:00:00Z"
 
@@ -54,7 +55,7 @@ def topic_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The streamed archive without the days past the retention limit, its small files merged."""
     run = RunFolders.fresh(spark, "archive_retention")
-    posts = valid_posts(decode_messages(stream_table(spark, tables_dir, "topic_messages", max_files_per_trigger=1)))
+    posts = valid_posts(decode_messages(stream_backlog(spark, tables_dir, "topic_messages", ARCHIVE_BATCHES)))
     archive = arc.kept_archive(spark, run.out("archive"))
     await_all([start_kept_table(posts, archive, lambda: OLDEST_ARCHIVED_DAY, run.checkpoint("archive"), CATCH_UP)])
     archive.tidy(OLDEST_ARCHIVED_DAY)
