@@ -69,3 +69,17 @@ def test_classifier_features_drop_keyword_words(spark):
     topics = Topics.from_table(config_df(spark))
     df = spark.createDataFrame([("Calcio e racchetta, palestra! rock",)], "text string")
     assert df.select(clf.feature_words(F.col("text"), topics)).first()[0] == ["racchetta"]
+
+
+def test_classifier_prepares_each_training_row_once(spark):
+    prepared = spark.sparkContext.accumulator(0)
+
+    @F.udf("array<string>")
+    def words(text):
+        prepared.add(1)
+        return text.split()
+
+    posts = spark.createDataFrame([("Sport", "gol rete stadio"), ("Musica", "palco chitarra"), ("Sport", "gol stadio"), ("Musica", "palco disco")],
+                                  "category string, text string")
+    model = clf.fit(posts.select("category", words("text").alias("words")), max_iter=5)
+    assert prepared.value == 4 and set(model.labels) == {"Sport", "Musica"}

@@ -52,8 +52,8 @@ class TopicModel:
 
 
 def pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
+    """What is learned from term frequencies (``tf``) and ``label``."""
     return Pipeline(stages=[
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
         LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                            maxIter=max_iter, regParam=reg, elasticNetParam=0.0),
@@ -61,9 +61,19 @@ def pipeline(max_iter: int = 50, reg: float = 0.01) -> Pipeline:
 
 
 def fit(train: DataFrame, max_iter: int = 50, reg: float = 0.01) -> TopicModel:
-    """Fit on rows with ``category`` and ``words``."""
-    indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip").fit(train)
-    return TopicModel(tuple(indexer.labels), pipeline(max_iter, reg).fit(indexer.transform(train)))
+    """Fit on rows with ``category`` and ``words``.
+
+    Their term frequencies are kept meanwhile, as each estimator reads them. The regression gets one partition
+    a core, since in each of its steps every partition sends a gradient as large as the model.
+    """
+    hashing = HashingTF(inputCol="words", outputCol="tf", numFeatures=NUM_FEATURES)
+    rows = hashing.transform(train).select("category", "tf").persist()
+    try:
+        indexer = StringIndexer(inputCol="category", outputCol="label", handleInvalid="skip").fit(rows)
+        labelled = indexer.transform(rows).coalesce(train.sparkSession.sparkContext.defaultParallelism)
+        return TopicModel(tuple(indexer.labels), PipelineModel([hashing, *pipeline(max_iter, reg).fit(labelled).stages]))
+    finally:
+        rows.unpersist()
 
 
 def score(model: TopicModel, rows: DataFrame) -> DataFrame:
