@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from topicpulse.plans import boards, engagement, feed, interactions, volume, words
+from topicpulse.plans import boards, discovery, engagement, feed, interactions, volume, words
 
 BATCH_JOBS = [
     (feed, "route_topics"), (feed, "keyword_hits"), (feed, "topic_overlap"), (words, "top_words_by_topic"),
@@ -46,3 +46,9 @@ def test_scans_read_only_needed_columns(spark, tables):
     plan = engagement.archive_influencers(spark, tables)._jdf.queryExecution().sparkPlan().toString()
     assert "text:string" not in plan
     assert "IsNotNull(followers_count_author)" in plan
+
+
+def test_keyword_precision_lowers_each_post_once_for_all_keywords(spark, tables):
+    keywords = spark.read.parquet(f"{tables}/topic_config.parquet").selectExpr("explode(keywords)").count()
+    plan = executed_plan(discovery.keyword_precision(spark, tables))
+    assert 0 < plan.count("lower(") < keywords
